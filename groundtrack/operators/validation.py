@@ -98,6 +98,19 @@ def _timestamp(value: Column, kind: Column) -> tuple[Column, Column]:
     return instant, instant.isNotNull()
 
 
+def _clean_text(text: Column) -> Column:
+    return F.when(text.rlike("NaN|Infinity"), F.regexp_replace(text, _NON_FINITE_TOKEN, _NON_FINITE_REPLACEMENT)).otherwise(text)
+
+
+def parse_document(text: Column) -> Column:
+    """The line as a VARIANT when it is exactly one JSON object, else null."""
+    clean = _clean_text(text)
+    digest = F.xxhash64(text)
+    wrapped = F.try_parse_json(F.concat(F.lit("["), clean, F.lit(","), digest.cast("string"), F.lit("]")))
+    exact = (F.try_variant_get(wrapped, "$[1]", "bigint") == digest) & F.try_variant_get(wrapped, "$[2]", "variant").isNull()
+    return F.when(exact & (F.substring(clean, 1, 1) == "{"), F.try_variant_get(wrapped, "$[0]", "variant"))
+
+
 def validate(scanned: DataFrame, as_of: datetime) -> DataFrame:
     """Validate rows of line_scan (``text`` column) and parse the accepted ones.
 
@@ -109,7 +122,7 @@ def validate(scanned: DataFrame, as_of: datetime) -> DataFrame:
     base_cols = [c for c in scanned.columns]
 
     text = F.col("text")
-    cleaned = F.when(text.rlike("NaN|Infinity"), F.regexp_replace(text, _NON_FINITE_TOKEN, _NON_FINITE_REPLACEMENT)).otherwise(text)
+    cleaned = _clean_text(text)
     # try_parse_json ignores text after the first value, so the line is parsed
     # as the first element of an array whose second element is the line's own
     # hash: anything after the object breaks the array or moves the hash.
@@ -220,13 +233,18 @@ def validate(scanned: DataFrame, as_of: datetime) -> DataFrame:
     )
     error = F.when(F.col("_candidate.field").isNotNull() | F.col("_candidate.code").isin("malformed_json", "not_object"), F.col("_candidate"))
     step9 = step8.select(*base_cols, *[F.col(f"_t_{n}") for n in contract.READING_FIELDS], error.alias("_error"))
-    valid = F.col("_error").isNull()
+    passed = F.col("_error").isNull()
+    # spark_partition_id() >= 0 always holds. It makes the verdict opaque to
+    # predicate pushdown: a filter on ``valid`` is then evaluated on this
+    # projection's output instead of being rewritten into the scan's filter,
+    # which would copy the whole rule tree once per reference at every level.
+    valid = passed & (F.spark_partition_id() >= 0)
     return step9.select(
         *base_cols,
         valid.alias("valid"),
         F.col("_error.field").alias("error_field"),
         F.col("_error.code").alias("error_code"),
-        *[F.when(valid, F.col(f"_t_{n}")).alias(n) for n in contract.READING_FIELDS],
+        *[F.when(passed, F.col(f"_t_{n}")).alias(n) for n in contract.READING_FIELDS],
     )
 
 
