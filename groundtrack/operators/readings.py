@@ -58,7 +58,7 @@ def fleet_summary(readings: DataFrame) -> DataFrame:
         readings.groupBy("satellite_id")
         .agg(
             F.count(F.lit(1)).alias("telemetry_count"),
-            F.round(F.avg("battery_voltage"), 3).alias("avg_battery_voltage"),
+            round3(F.avg("battery_voltage")).alias("avg_battery_voltage"),
             F.max("cpu_temperature").alias("max_cpu_temperature"),
             F.count_if(F.col("signal_strength_db") < -105.0).alias("degraded_signal_count"),
         )
@@ -66,6 +66,11 @@ def fleet_summary(readings: DataFrame) -> DataFrame:
     )
 
 
+def round3(value: Column) -> Column:
+    """Round to 3 decimals through the scaled double, so halves follow their binary value."""
+    return F.round(value * 1000) / 1000
+
+
 def only_satellite(readings: DataFrame, satellite: str | None) -> DataFrame:
     """Restrict to one exact id; an absent or empty id keeps every satellite."""
     if not satellite:

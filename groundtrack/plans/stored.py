@@ -98,7 +98,7 @@ FROM r LEFT JOIN f USING (satellite_id, timestamp) GROUP BY 1, 2"""
 TELEMETRY_GAPS_SQL = f"""{_DISTINCT},
 p AS (SELECT satellite_id, lag(timestamp) OVER (PARTITION BY satellite_id ORDER BY timestamp) AS gap_start, timestamp AS gap_end FROM r)
 SELECT satellite_id, gap_start, gap_end, (epoch_us(gap_end) - epoch_us(gap_start)) / 1e6 AS gap_seconds
-FROM p WHERE gap_start IS NOT NULL AND epoch_us(gap_end) - epoch_us(gap_start) > 6 * 3600 * 1000000"""
+FROM p WHERE gap_start IS NOT NULL AND epoch_us(gap_end) - epoch_us(gap_start) > 21600000000"""
 
 MODE_TRANSITIONS_SQL = f"""{_DISTINCT},
 p AS (SELECT satellite_id, timestamp, operating_mode AS to_mode,

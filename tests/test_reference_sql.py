@@ -1,0 +1,89 @@
+"""Each job that has reference SQL returns the same rows as DuckDB over the same tables."""
+
+import datetime as dt
+import math
+
+import duckdb
+import pytest
+
+from groundtrack.plans import generation, labels, stored
+
+TABLES = ["stored_readings", "telemetry_lines", "incident_labels", "detector_profiles", "generation_requests"]
+
+PAIRS = {
+    "enrich": (stored.enrich, stored.ENRICH_SQL),
+    "fleet_summary": (stored.fleet_summary, stored.FLEET_SUMMARY_SQL),
+    "satellite_summary": (stored.satellite_summary, stored.SATELLITE_SUMMARY_SQL),
+    "store_status": (stored.store_status, stored.STORE_STATUS_SQL),
+    "threshold_anomalies": (stored.threshold_anomalies, stored.THRESHOLD_ANOMALIES_SQL),
+    "anomaly_counts": (stored.anomaly_counts, stored.ANOMALY_COUNTS_SQL),
+    "anomaly_rate_by_satellite": (stored.anomaly_rate_by_satellite, stored.ANOMALY_RATE_BY_SATELLITE_SQL),
+    "health_class_counts": (stored.health_class_counts, stored.HEALTH_CLASS_COUNTS_SQL),
+    "store_duplicate_audit": (stored.store_duplicate_audit, stored.STORE_DUPLICATE_AUDIT_SQL),
+    "compact_store": (stored.compact_store, stored.COMPACT_STORE_SQL),
+    "multi_anomaly_readings": (stored.multi_anomaly_readings, stored.MULTI_ANOMALY_READINGS_SQL),
+    "anomaly_cooccurrence": (stored.anomaly_cooccurrence, stored.ANOMALY_COOCCURRENCE_SQL),
+    "geo_anomaly_grid": (stored.geo_anomaly_grid, stored.GEO_ANOMALY_GRID_SQL),
+    "telemetry_gaps": (stored.telemetry_gaps, stored.TELEMETRY_GAPS_SQL),
+    "mode_transitions": (stored.mode_transitions, stored.MODE_TRANSITIONS_SQL),
+    "latest_state": (stored.latest_state, stored.LATEST_STATE_SQL),
+    "daily_fleet_summary": (stored.daily_fleet_summary, stored.DAILY_FLEET_SUMMARY_SQL),
+    "mode_dwell_time": (stored.mode_dwell_time, stored.MODE_DWELL_TIME_SQL),
+    "rolling_voltage_mean": (stored.rolling_voltage_mean, stored.ROLLING_VOLTAGE_MEAN_SQL),
+    "metric_percentiles": (stored.metric_percentiles, stored.METRIC_PERCENTILES_SQL),
+    "voltage_trend": (stored.voltage_trend, stored.VOLTAGE_TREND_SQL),
+    "mode_share_rollup": (stored.mode_share_rollup, stored.MODE_SHARE_ROLLUP_SQL),
+    "fleet_health_daily": (stored.fleet_health_daily, stored.FLEET_HEALTH_DAILY_SQL),
+    "incident_label_resolution": (labels.incident_label_resolution, labels.INCIDENT_LABEL_RESOLUTION_SQL),
+    "incident_label_orphans": (labels.incident_label_orphans, labels.INCIDENT_LABEL_ORPHANS_SQL),
+    "validate_generation_requests": (generation.validate_generation_requests, generation.VALIDATE_GENERATION_REQUESTS_SQL),
+}
+
+# Means rounded to 3 decimals may round an exact half either way.
+ROUNDED = {"fleet_summary": 2, "satellite_summary": 2}
+
+
+def _norm(value):
+    if isinstance(value, float):
+        return "nan" if math.isnan(value) else round(value, 6)
+    if isinstance(value, dt.datetime):
+        if value.tzinfo is not None:
+            value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        return value
+    if isinstance(value, (list, tuple)):
+        return tuple(_norm(v) for v in value)
+    return value
+
+
+def _key(row):
+    return tuple((v is None, str(v)) for v in row)
+
+
+@pytest.fixture(scope="module", params=["small_dir", "odd_dir"])
+def folder(request):
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def duck(folder):
+    con = duckdb.connect()
+    con.sql("SET TimeZone='UTC'")
+    for t in TABLES:
+        con.sql(f"CREATE VIEW {t} AS SELECT * FROM '{folder}/{t}.parquet'")
+    return con
+
+
+@pytest.mark.parametrize("name", sorted(PAIRS))
+def test_matches_reference_sql(spark, folder, duck, name):
+    job, sql = PAIRS[name]
+    want = [tuple(_norm(v) for v in r) for r in duck.sql(sql).fetchall()]
+    got = [tuple(_norm(v) for v in r) for r in job(spark, folder).collect()]
+    assert len(got) == len(want)
+    if name in ROUNDED:
+        col = ROUNDED[name]
+        want_sorted, got_sorted = sorted(want, key=lambda r: r[0]), sorted(got, key=lambda r: r[0])
+        for w, g in zip(want_sorted, got_sorted):
+            assert w[:col] + w[col + 1:] == g[:col] + g[col + 1:]
+            assert abs(w[col] - g[col]) <= 0.0010001
+        return
+    assert sorted(got, key=_key) == sorted(want, key=_key)
