@@ -2,23 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 # White space removed around a line: the characters Python's str.strip()
 # removes, i.e. ASCII space, tab, line feed, vertical tab, form feed, carriage
 # return, the separators U+001C to U+001F, and the Unicode space characters
 # U+0085, U+00A0, U+1680, U+2000 to U+200A, U+2028, U+2029, U+202F, U+205F, U+3000.
-WHITE_SPACE_CLASS = (
-    r"[ \t\n\x{0B}\f\r\x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
-    r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+WHITE_SPACE = (
+    " \t\n\x0b\x0c\r\x1c\x1d\x1e\x1f\x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
 )
-_EDGE_WHITE_SPACE = rf"\A{WHITE_SPACE_CLASS}+|{WHITE_SPACE_CLASS}+\z"
 
 
-def strip_text(raw) -> "F.Column":
-    """raw without leading and trailing white space; inner characters untouched."""
-    return F.regexp_replace(raw, _EDGE_WHITE_SPACE, "")
+def strip_text(raw: Column) -> Column:
+    """raw without leading and trailing white space; inner characters untouched.
+
+    ``btrim`` only looks at the two ends, so the cost does not grow with the
+    length of the line.
+    """
+    return F.btrim(raw, F.lit(WHITE_SPACE))
 
 
 def line_scan(lines: DataFrame) -> DataFrame:
