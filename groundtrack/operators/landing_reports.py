@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from groundtrack import contract
 from groundtrack.functions.timecols import seconds_between, utc_date
 from groundtrack.operators import statistics
-from groundtrack.operators.validation import parse_document
+from groundtrack.operators.validation import with_document
 
 VALUE_FIELDS = (*contract.NUMERIC_FIELDS, contract.OPERATING_MODE)
 
@@ -83,19 +83,14 @@ def heavy_hitter_satellites(scanned: DataFrame, share: float = 0.01) -> DataFram
     Counts are exact per id (a hash aggregate that combines on the map side),
     which meets any approximate bound; the total comes from a one-row aggregate.
     """
-    doc = parse_document(F.col("text"))
-    value = F.try_variant_get(doc, "$.satellite_id", "variant")
-    sid = F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
-    ids = scanned.select(sid.alias("satellite_id"))
+    values = with_document(scanned.select("text")).select(F.try_variant_get("document", "$.satellite_id", "variant").alias("_v"))
+    sid = F.when(F.schema_of_variant("_v") == "STRING", F.try_variant_get("_v", "$", "string"))
+    ids = values.select(sid.alias("satellite_id"))
     per_id = ids.groupBy("satellite_id").agg(F.count(F.lit(1)).alias("approx_lines"))
-    total = ids.agg(F.count(F.lit(1)).alias("_total")).withColumn("_one", F.lit(0))
-    return (
-        per_id.where(F.col("satellite_id").isNotNull())
-        .withColumn("_one", F.lit(0))
-        .join(F.broadcast(total), "_one")
-        .where(F.col("approx_lines") >= F.lit(share) * F.col("_total"))
-        .select("satellite_id", "approx_lines")
-    )
+    # The total is a scalar subquery: computed once, then used as a constant.
+    total = per_id.agg(F.sum("approx_lines")).scalar()
+    heavy = F.when(F.col("satellite_id").isNull(), F.lit(False)).otherwise(F.col("approx_lines") >= F.lit(share) * total)
+    return per_id.where(heavy).select("satellite_id", "approx_lines")
 
 
 def station_quality_daily(file_stats: DataFrame) -> DataFrame:

@@ -102,13 +102,19 @@ def _clean_text(text: Column) -> Column:
     return F.when(text.rlike("NaN|Infinity"), F.regexp_replace(text, _NON_FINITE_TOKEN, _NON_FINITE_REPLACEMENT)).otherwise(text)
 
 
-def parse_document(text: Column) -> Column:
-    """The line as a VARIANT when it is exactly one JSON object, else null."""
-    clean = _clean_text(text)
-    digest = F.xxhash64(text)
-    wrapped = F.try_parse_json(F.concat(F.lit("["), clean, F.lit(","), digest.cast("string"), F.lit("]")))
-    exact = (F.try_variant_get(wrapped, "$[1]", "bigint") == digest) & F.try_variant_get(wrapped, "$[2]", "variant").isNull()
-    return F.when(exact & (F.substring(clean, 1, 1) == "{"), F.try_variant_get(wrapped, "$[0]", "variant"))
+def with_document(df: DataFrame, text: str = "text", name: str = "document") -> DataFrame:
+    """Add ``name``: the line as a VARIANT when it is exactly one JSON object, else null.
+
+    Each step is its own projection, so the line is parsed once per row.
+    """
+    staged = df.select("*", _clean_text(F.col(text)).alias("_clean"), F.xxhash64(F.col(text)).alias("_hash"))
+    wrapped = F.try_parse_json(F.concat(F.lit("["), F.col("_clean"), F.lit(","), F.col("_hash").cast("string"), F.lit("]")))
+    staged = staged.select("*", wrapped.alias("_wrapped"))
+    exact = (F.try_variant_get("_wrapped", "$[1]", "bigint") == F.col("_hash")) & F.try_variant_get("_wrapped", "$[2]", "variant").isNull()
+    document = F.when(exact & (F.substring("_clean", 1, 1) == "{"), F.try_variant_get("_wrapped", "$[0]", "variant"))
+    # The same always-true barrier as in validate keeps filters on the
+    # document from being inlined into the scan.
+    return staged.select(*df.columns, F.when(F.spark_partition_id() >= 0, document).alias(name))
 
 
 def validate(scanned: DataFrame, as_of: datetime) -> DataFrame:
@@ -233,17 +239,18 @@ def validate(scanned: DataFrame, as_of: datetime) -> DataFrame:
     )
     error = F.when(F.col("_candidate.field").isNotNull() | F.col("_candidate.code").isin("malformed_json", "not_object"), F.col("_candidate"))
     step9 = step8.select(*base_cols, *[F.col(f"_t_{n}") for n in contract.READING_FIELDS], error.alias("_error"))
-    passed = F.col("_error").isNull()
-    # spark_partition_id() >= 0 always holds. It makes the verdict opaque to
-    # predicate pushdown: a filter on ``valid`` is then evaluated on this
-    # projection's output instead of being rewritten into the scan's filter,
-    # which would copy the whole rule tree once per reference at every level.
-    valid = passed & (F.spark_partition_id() >= 0)
+    # spark_partition_id() >= 0 always holds. It makes every output column
+    # opaque to predicate pushdown: a filter on the verdict or on a parsed
+    # field is then evaluated on this projection's output instead of being
+    # rewritten into the scan's filter, which would copy the rule tree (and
+    # the JSON parse) once per reference at every level.
+    barrier = F.spark_partition_id() >= 0
+    passed = F.col("_error").isNull() & barrier
     return step9.select(
         *base_cols,
-        valid.alias("valid"),
-        F.col("_error.field").alias("error_field"),
-        F.col("_error.code").alias("error_code"),
+        passed.alias("valid"),
+        F.when(barrier, F.col("_error.field")).alias("error_field"),
+        F.when(barrier, F.col("_error.code")).alias("error_code"),
         *[F.when(passed, F.col(f"_t_{n}")).alias(n) for n in contract.READING_FIELDS],
     )
 

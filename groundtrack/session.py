@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import SparkSession
 
 # Settings every job needs: instants are shown in UTC, and a JSON key written
@@ -40,15 +38,14 @@ def workspace(spark: SparkSession) -> str:
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by the cluster.
+    """The shared folder for intermediate tables.
 
-    Only when the session names none (a local test session) is one chosen under
-    the workspace.
+    The cluster names it in ``spark.checkpoint.dir`` (or the context's
+    checkpoint directory); only a session that names none, such as a local
+    test session, falls back to a folder under the workspace.
     """
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    target = configured or f"{workspace(spark)}/checkpoints/{uuid.uuid4().hex}"
-    spark.sparkContext.setCheckpointDir(target)
-    return spark.sparkContext.getCheckpointDir() or target
+    return configured or f"{workspace(spark)}/checkpoints"

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from groundtrack import contract
-from groundtrack.sources.store import write_counted
+from groundtrack.sources.store import written_rows
 
 # Timestamps are written in UTC with six fraction digits and an explicit offset.
 JSON_OPTIONS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'+00:00'", "ignoreNullFields": "false"}
@@ -20,9 +20,11 @@ def reading_lines(readings: DataFrame) -> DataFrame:
 
 def write_jsonl(lines: DataFrame, path: str) -> int:
     """Replace the folder at ``path`` with the ``line`` column as text files; returns lines written."""
-    return write_counted(lines.select("line"), lambda d: d.write.mode("overwrite").text(path))
+    lines.select("line").write.mode("overwrite").text(path)
+    return written_rows(lines.sparkSession, path, "text")
 
 
 def write_parquet(df: DataFrame, path: str) -> int:
     """Replace the Parquet folder at ``path``; returns rows written."""
-    return write_counted(df, lambda d: d.write.mode("overwrite").parquet(path))
+    df.write.mode("overwrite").parquet(path)
+    return written_rows(df.sparkSession, path)

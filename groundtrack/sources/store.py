@@ -12,8 +12,7 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 
 class NothingIngestedError(RuntimeError):
@@ -31,12 +30,9 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def write_counted(df: DataFrame, writer_call) -> int:
-    """Run a write and return the number of rows it wrote, counted on the fly."""
-    observation = Observation()
-    observed = df.observe(observation, F.count(F.lit(1)).alias("rows"))
-    writer_call(observed)
-    return int(observation.get["rows"])
+def written_rows(spark: SparkSession, path: str, fmt: str = "parquet") -> int:
+    """Rows in a folder just written; Parquet answers from its file footers."""
+    return spark.read.format(fmt).load(path).count()
 
 
 class VersionedTable:
@@ -74,7 +70,8 @@ class VersionedTable:
     def replace(self, df: DataFrame) -> int:
         """Write ``df`` as the new current version; returns the number of rows written."""
         version = f"{self.root}/v-{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
-        return write_counted(df, lambda d: d.write.mode("errorifexists").parquet(version))
+        df.write.mode("errorifexists").parquet(version)
+        return written_rows(self.spark, version)
 
 
 def staging_path(spark: SparkSession, name: str) -> str:
