@@ -83,30 +83,23 @@ def anomaly_counts(anomalies: DataFrame) -> DataFrame:
     return anomalies.groupBy("metric").agg(F.count(F.lit(1)).alias("anomalies")).orderBy("metric")
 
 
-def _one_row(df: DataFrame) -> DataFrame:
-    return df.withColumn("_one", F.lit(0))
-
-
 def fleet_health(summary: DataFrame, anomalies: DataFrame) -> DataFrame:
-    """One row: satellites, telemetry_rows, anomalies and anomalies_by_metric; zeros when empty."""
-    totals = _one_row(
-        summary.agg(
-            F.count(F.lit(1)).alias("satellites"),
-            F.coalesce(F.sum("telemetry_count"), F.lit(0)).cast("bigint").alias("telemetry_rows"),
-        )
-    )
+    """One row: satellites, telemetry_rows, anomalies and anomalies_by_metric; zeros when empty.
+
+    The anomaly figures are scalar subqueries over the per-metric counts, so
+    the two one-row aggregates meet without a join.
+    """
     per_metric = anomalies.groupBy("metric").agg(F.count(F.lit(1)).alias("n"))
-    by_metric = _one_row(
-        per_metric.agg(
-            F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("anomalies"),
-            F.map_from_entries(F.array_sort(F.collect_list(F.struct("metric", "n")))).alias("anomalies_by_metric"),
-        )
-    )
-    return totals.join(F.broadcast(by_metric), "_one").select(
+    total = per_metric.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint")).scalar()
+    by_metric = per_metric.agg(F.map_from_entries(F.array_sort(F.collect_list(F.struct("metric", "n"))))).scalar()
+    return summary.agg(
+        F.count(F.lit(1)).alias("satellites"),
+        F.coalesce(F.sum("telemetry_count"), F.lit(0)).cast("bigint").alias("telemetry_rows"),
+    ).select(
         "satellites",
         "telemetry_rows",
-        "anomalies",
-        F.coalesce("anomalies_by_metric", F.create_map().cast("map<string,bigint>")).alias("anomalies_by_metric"),
+        total.alias("anomalies"),
+        F.coalesce(by_metric, F.create_map().cast("map<string,bigint>")).alias("anomalies_by_metric"),
     )
 
 
@@ -191,17 +184,13 @@ def mode_share_rollup(readings: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("readings"), F.grouping_id().alias("_gid")
     )
     level = F.when(F.col("_gid") == 0, "satellite_mode").when(F.col("_gid") == 1, "mode").otherwise("total")
-    total = rolled.where(F.col("_gid") == 3).select(F.col("readings").alias("_total"))
-    return (
-        _one_row(rolled)
-        .join(F.broadcast(_one_row(total)), "_one")
-        .select(
-            level.alias("level"),
-            "satellite_id",
-            "operating_mode",
-            "readings",
-            (F.col("readings") / F.col("_total")).cast("double").alias("share"),
-        )
+    total = readings.agg(F.count(F.lit(1))).scalar()
+    return rolled.select(
+        level.alias("level"),
+        "satellite_id",
+        "operating_mode",
+        "readings",
+        (F.col("readings") / total).cast("double").alias("share"),
     )
 
 

@@ -233,18 +233,15 @@ def profile_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     per_pair = per_sat.groupBy("profile", "metric").agg(
         F.sum("_n").cast("bigint").alias("flagged_readings"), F.count(F.lit(1)).alias("flagged_satellites")
     )
-    total = readings.agg(F.count(F.lit(1)).alias("_total")).withColumn("_one", F.lit(0))
-    all_pairs = spark.createDataFrame(pairs, "profile string, metric string").withColumn("_one", F.lit(0))
-    return (
-        all_pairs.join(F.broadcast(total), "_one")
-        .join(per_pair, ["profile", "metric"], "left")
-        .select(
-            "profile",
-            "metric",
-            F.coalesce("flagged_readings", F.lit(0)).cast("bigint").alias("flagged_readings"),
-            F.coalesce("flagged_satellites", F.lit(0)).cast("bigint").alias("flagged_satellites"),
-            F.when(F.col("_total") > 0, F.coalesce("flagged_readings", F.lit(0)) / F.col("_total")).cast("double").alias("flagged_share"),
-        )
+    total = readings.agg(F.count(F.lit(1))).scalar()
+    # The (profile, metric) pairs come from the size-checked rule table.
+    all_pairs = spark.createDataFrame(pairs, "profile string, metric string")
+    return all_pairs.join(per_pair, ["profile", "metric"], "left").select(
+        "profile",
+        "metric",
+        F.coalesce("flagged_readings", F.lit(0)).cast("bigint").alias("flagged_readings"),
+        F.coalesce("flagged_satellites", F.lit(0)).cast("bigint").alias("flagged_satellites"),
+        F.when(total > 0, F.coalesce("flagged_readings", F.lit(0)) / total).cast("double").alias("flagged_share"),
     )
 
 

@@ -104,7 +104,7 @@ class LandingJob:
         self.checkpoint = checkpoint
         self.files_per_batch = files_per_batch
 
-    def handle(self, batch: DataFrame, batch_id: int) -> None:  # pragma: no cover - overridden
+    def handle(self, batch: DataFrame, batch_id: int) -> None:
         raise NotImplementedError
 
     def start(self) -> StreamingQuery:
@@ -138,8 +138,13 @@ class IngestStream(LandingJob):
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         checked, fresh = new_accepted(batch, self.accepted, batch_id, self.as_of)
-        _write_batch(ingest.quarantine(checked), self.quarantine, batch_id)
-        _write_batch(fresh.select(*ingest.ACCEPTED_COLUMNS, "received_at"), self.accepted, batch_id)
+        # The validated batch feeds two outputs; keep it for this batch only.
+        checked.persist()
+        try:
+            _write_batch(ingest.quarantine(checked), self.quarantine, batch_id)
+            _write_batch(fresh.select(*ingest.ACCEPTED_COLUMNS, "received_at"), self.accepted, batch_id)
+        finally:
+            checked.unpersist()
         if self.with_alerts:
             written = self.spark.read.parquet(f"{self.accepted}/{BATCH}={batch_id}")
             alerts = anomaly_ops.threshold_anomalies(written.select(*contract.READING_FIELDS, "source_file", "line_number"))
@@ -168,7 +173,7 @@ class StatefulAcceptedStream(IngestStream):
         super().__init__(*args, **kwargs)
         self.state = f"{self.out_dir}/{self.state_name}"
 
-    def fold(self, previous: DataFrame | None, fresh: DataFrame) -> DataFrame:  # pragma: no cover - overridden
+    def fold(self, previous: DataFrame | None, fresh: DataFrame) -> DataFrame:
         raise NotImplementedError
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
