@@ -8,7 +8,7 @@ that count anomalous readings need no join back to the anomaly rows.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,10 +19,18 @@ from groundtrack.functions import health
 from groundtrack.functions.timecols import utc_date
 
 
-def distinct_readings(stored: DataFrame, keep_loaded_at: bool = False) -> DataFrame:
-    """One row per distinct stored row; copies of a reading are identical rows."""
-    columns = [*contract.READING_FIELDS, *(["loaded_at"] if keep_loaded_at else [])]
-    return stored.select(*columns).distinct()
+def distinct_readings(stored: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """One row per distinct stored reading.
+
+    Copies of a reading are identical rows, so the distinct may run over the
+    key and just the ``columns`` a report needs; the scan then reads only
+    those columns.
+    """
+    if columns is None:
+        wanted = list(contract.READING_FIELDS)
+    else:
+        wanted = list(dict.fromkeys(["satellite_id", "timestamp", *columns]))
+    return stored.select(*wanted).distinct()
 
 
 def rule_hits(rules: Iterable[Rule] = contract.DEFAULT_RULES) -> list[tuple[Rule, Column]]:

@@ -31,8 +31,9 @@ def stored(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.stored_readings(spark, data_dir)
 
 
-def distinct_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return readings.distinct_readings(stored(spark, data_dir))
+def distinct_readings(spark: SparkSession, data_dir: str, columns=None) -> DataFrame:
+    """Distinct stored readings, optionally only the key and ``columns``."""
+    return readings.distinct_readings(stored(spark, data_dir), columns)
 
 
 def landing_lines(spark: SparkSession, data_dir: str) -> DataFrame:

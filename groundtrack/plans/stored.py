@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from groundtrack import contract, session
+from groundtrack.functions import health
 from groundtrack.operators import anomalies as anomaly_ops
 from groundtrack.operators import readings as reports
 from groundtrack.operators import series, statistics, store_ops
@@ -170,6 +171,11 @@ FROM d LEFT JOIN x USING (day)"""
 
 # ---------------------------------------------------------------- jobs
 
+# Columns each family of reports reads; the scan prunes everything else.
+RULE_COLUMNS = ["cpu_temperature", "battery_voltage", "attitude_error_deg", "signal_strength_db"]
+SUMMARY_COLUMNS = ["battery_voltage", "cpu_temperature", "signal_strength_db"]
+HEALTH_COLUMNS = ["battery_voltage", "battery_temperature", "cpu_temperature", "signal_strength_db", "attitude_error_deg"]
+
 
 def enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored readings with the four health columns."""
@@ -178,12 +184,12 @@ def enrich(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fleet_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-satellite reading count, mean voltage, peak CPU and degraded-signal count."""
-    return reports.fleet_summary(distinct_readings(spark, data_dir))
+    return reports.fleet_summary(distinct_readings(spark, data_dir, SUMMARY_COLUMNS))
 
 
 def satellite_summary(spark: SparkSession, data_dir: str, satellite: str | None = "SAT-042") -> DataFrame:
     """The fleet summary of one satellite id; the filter reaches the Parquet scan."""
-    readings = reports.distinct_readings(reports.only_satellite(stored(spark, data_dir), satellite))
+    readings = reports.distinct_readings(reports.only_satellite(stored(spark, data_dir), satellite), SUMMARY_COLUMNS)
     return reports.fleet_summary(readings)
 
 
@@ -198,7 +204,7 @@ def store_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def threshold_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per distinct reading and violated default rule."""
-    return anomaly_ops.threshold_anomalies(distinct_readings(spark, data_dir))
+    return anomaly_ops.threshold_anomalies(distinct_readings(spark, data_dir, RULE_COLUMNS))
 
 
 def anomaly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -206,7 +212,7 @@ def anomaly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fleet_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    readings = distinct_readings(spark, data_dir)
+    readings = distinct_readings(spark, data_dir, RULE_COLUMNS + ["signal_strength_db"])
     return reports.fleet_health(reports.fleet_summary(readings), anomaly_ops.threshold_anomalies(readings))
 
 
@@ -218,7 +224,7 @@ def threshold_anomalies_by_profile(spark: SparkSession, data_dir: str) -> DataFr
 def profile_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per (profile, metric): readings and satellites flagged, and the flagged share."""
     rules = anomaly_ops.profile_rules(tables.read_table(spark, data_dir, "detector_profiles"))
-    readings = distinct_readings(spark, data_dir)
+    readings = distinct_readings(spark, data_dir, sorted({r.metric for items in rules.values() for _, r in items}))
     pairs = sorted({(p, r.metric) for p, items in rules.items() for _, r in items})
     entries = []
     for profile, metric in pairs:
@@ -259,7 +265,7 @@ def anomaly_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     rules = contract.DEFAULT_RULES
     names = sorted(r.metric for r in rules)
     hits = {r.metric: h for r, h in reports.rule_hits(rules)}
-    readings = distinct_readings(spark, data_dir)
+    readings = distinct_readings(spark, data_dir, RULE_COLUMNS)
     entries = [
         F.struct(F.lit(a).alias("metric_a"), F.lit(b).alias("metric_b"), ((hits[a] + hits[b]) == 2).alias("_both"))
         for i, a in enumerate(names)
@@ -273,11 +279,11 @@ def anomaly_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def geo_anomaly_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.geo_anomaly_grid(distinct_readings(spark, data_dir))
+    return reports.geo_anomaly_grid(distinct_readings(spark, data_dir, RULE_COLUMNS + ["latitude", "longitude"]))
 
 
 def anomaly_rate_by_satellite(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.anomaly_rate_by_satellite(distinct_readings(spark, data_dir))
+    return reports.anomaly_rate_by_satellite(distinct_readings(spark, data_dir, RULE_COLUMNS))
 
 
 def top_anomalous_satellites(spark: SparkSession, data_dir: str, k: int = 10, min_readings: int = 20) -> DataFrame:
@@ -295,7 +301,7 @@ _PERCENTILE_COLUMNS = {
 
 
 def _per_satellite_percentiles(spark: SparkSession, data_dir: str, exact: bool) -> DataFrame:
-    readings = distinct_readings(spark, data_dir)
+    readings = distinct_readings(spark, data_dir, SUMMARY_COLUMNS)
     long = statistics.unpivot(readings, ["satellite_id"], ["battery_voltage", "cpu_temperature", "signal_strength_db"])
     probs = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
     if exact:
@@ -321,19 +327,26 @@ def approx_metric_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def health_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.health_class_counts(enrich(spark, data_dir))
+    readings = distinct_readings(spark, data_dir, HEALTH_COLUMNS)
+    return reports.health_class_counts(readings.select(
+        "satellite_id",
+        health.battery_health().alias("battery_health"),
+        health.thermal_status().alias("thermal_status"),
+        health.signal_quality().alias("signal_quality"),
+        health.attitude_stable().alias("attitude_stable"),
+    ))
 
 
 def daily_fleet_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.daily_fleet_summary(distinct_readings(spark, data_dir))
+    return reports.daily_fleet_summary(distinct_readings(spark, data_dir, RULE_COLUMNS))
 
 
 def fleet_health_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.fleet_health_daily(distinct_readings(spark, data_dir))
+    return reports.fleet_health_daily(distinct_readings(spark, data_dir, RULE_COLUMNS))
 
 
 def mode_share_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.mode_share_rollup(distinct_readings(spark, data_dir))
+    return reports.mode_share_rollup(distinct_readings(spark, data_dir, ["operating_mode"]))
 
 
 def store_duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -351,7 +364,7 @@ MISSION_START = contract.EPOCH
 
 
 def voltage_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    return statistics.linear_trend(distinct_readings(spark, data_dir), MISSION_START)
+    return statistics.linear_trend(distinct_readings(spark, data_dir, ["battery_voltage"]), MISSION_START)
 
 
 def battery_depletion_forecast(
@@ -362,13 +375,13 @@ def battery_depletion_forecast(
     horizon_end: datetime = datetime(2026, 1, 1, tzinfo=timezone.utc),
     risk_before: datetime = datetime(2025, 7, 1, tzinfo=timezone.utc),
 ) -> DataFrame:
-    trend = statistics.linear_trend(distinct_readings(spark, data_dir), MISSION_START, min_readings=min_readings)
+    trend = statistics.linear_trend(distinct_readings(spark, data_dir, ["battery_voltage"]), MISSION_START, min_readings=min_readings)
     return statistics.crossing_forecast(trend, MISSION_START, critical, horizon_end, risk_before)
 
 
 def robust_zscore_anomalies(spark: SparkSession, data_dir: str, z: float = 6.0, min_readings: int = 10) -> DataFrame:
     fields = ["cpu_temperature", "battery_voltage", "signal_strength_db"]
-    return statistics.robust_zscores(distinct_readings(spark, data_dir), fields, z, min_readings)
+    return statistics.robust_zscores(distinct_readings(spark, data_dir, fields), fields, z, min_readings)
 
 
 def latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -376,19 +389,19 @@ def latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def telemetry_gaps(spark: SparkSession, data_dir: str, min_gap_seconds: float = 6 * 3600) -> DataFrame:
-    return series.telemetry_gaps(distinct_readings(spark, data_dir), min_gap_seconds)
+    return series.telemetry_gaps(distinct_readings(spark, data_dir, []), min_gap_seconds)
 
 
 def mode_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return series.mode_transitions(distinct_readings(spark, data_dir))
+    return series.mode_transitions(distinct_readings(spark, data_dir, ["operating_mode"]))
 
 
 def mode_dwell_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    return series.mode_dwell_time(distinct_readings(spark, data_dir))
+    return series.mode_dwell_time(distinct_readings(spark, data_dir, ["operating_mode"]))
 
 
 def rolling_voltage_mean(spark: SparkSession, data_dir: str) -> DataFrame:
-    return series.rolling_mean(distinct_readings(spark, data_dir), "battery_voltage", 3600)
+    return series.rolling_mean(distinct_readings(spark, data_dir, ["battery_voltage"]), "battery_voltage", 3600)
 
 
 def anomaly_episodes(spark: SparkSession, data_dir: str, max_gap_seconds: float = 600) -> DataFrame:
@@ -400,7 +413,7 @@ def stuck_sensor_runs(spark: SparkSession, data_dir: str, min_run: int = 3) -> D
 
 
 def rate_of_change_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    return series.rate_of_change(distinct_readings(spark, data_dir), {"battery_voltage": 0.5, "cpu_temperature": 20.0}, 900)
+    return series.rate_of_change(distinct_readings(spark, data_dir, ["battery_voltage", "cpu_temperature"]), {"battery_voltage": 0.5, "cpu_temperature": 20.0}, 900)
 
 
 def voltage_drop_detector(readings: DataFrame, max_drop: float = 0.3, window_seconds: float = 3600) -> DataFrame:
