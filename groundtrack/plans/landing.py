@@ -14,7 +14,7 @@ from groundtrack.operators import ingest, landing_reports, series, store_ops
 from groundtrack.operators import readings as reports
 from groundtrack.plans.common import AS_OF, accepted, landing_lines, stored, valid_lines, validated
 from groundtrack.sources import landing as landing_source
-from groundtrack.sources.store import VersionedTable, staging_path
+from groundtrack.sources.store import VersionedTable, remove_own_folder, staging_path
 
 LOAD_TIME = datetime(2025, 5, 2, tzinfo=timezone.utc)
 
@@ -168,6 +168,13 @@ def run_ingest(
     """
     session.configure(spark)
     stage = staging_path(spark, "ingest")
+    try:
+        return _ingest_from_stage(spark, lines, stage, store, quarantine_table, as_of)
+    finally:
+        remove_own_folder(spark, stage)
+
+
+def _ingest_from_stage(spark, lines, stage, store, quarantine_table, as_of) -> IngestReport:
     ingest.validated_lines(lines, as_of).write.parquet(stage)
     checked = spark.read.parquet(stage)
     kept = ingest.first_valid_per_key(checked)

@@ -30,6 +30,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder this run created (a staging table); never call it on input paths."""
+    fs, p, _ = _fs(spark, path)
+    if fs.exists(p):
+        fs.delete(p, True)
+
+
 def written_rows(spark: SparkSession, path: str, fmt: str = "parquet") -> int:
     """Rows in a folder just written; Parquet answers from its file footers."""
     return spark.read.format(fmt).load(path).count()
