@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -120,10 +118,6 @@ def rejection_breakdown(validated: DataFrame) -> DataFrame:
     return out.withColumn("share", (F.col("rejected") / F.sum("rejected").over(per_station)).cast("double"))
 
 
-def _value_signature(prefix: str = ""):
-    return [F.col(f"{prefix}{f}") for f in VALUE_FIELDS]
-
-
 def duplicate_conflicts(valid: DataFrame) -> DataFrame:
     """Keys with two or more valid lines whose values differ, and the copy the ingest kept."""
     key = ["satellite_id", "timestamp"]
@@ -166,7 +160,3 @@ def store_conflicts(accepted: DataFrame, stored_distinct: DataFrame) -> DataFram
         F.col("l_operating_mode").alias("line_mode"),
         differing.cast("int").alias("differing_fields"),
     ).where(F.col("differing_fields") > 0)
-
-
-def lines_with_key_columns(validated: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return validated.where(F.col("valid")).select(*columns)

@@ -243,7 +243,7 @@ def validate(scanned: DataFrame, as_of: datetime) -> DataFrame:
     # opaque to predicate pushdown: a filter on the verdict or on a parsed
     # field is then evaluated on this projection's output instead of being
     # rewritten into the scan's filter, which would copy the rule tree (and
-    # the JSON parse) once per reference at every level.
+    # the JSON parse) once per use at every level.
     barrier = F.spark_partition_id() >= 0
     passed = F.col("_error").isNull() & barrier
     return step9.select(

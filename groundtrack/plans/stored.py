@@ -17,7 +17,7 @@ from groundtrack.plans.common import distinct_readings, stored
 from groundtrack.sources import sinks, tables
 from groundtrack.sources.store import NothingIngestedError, VersionedTable, path_exists
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- SQL statements
 # Each constant states, in DuckDB SQL over the same tables, what the job of the
 # same name returns.
 

@@ -17,7 +17,6 @@ are handled by ``foreachBatch``:
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,7 +49,7 @@ def _write_batch(df: DataFrame, table: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{table}/{BATCH}={batch_id}")
 
 
-def read_batches(spark: SparkSession, table: str, before: int | None = None, schema=None) -> DataFrame | None:
+def read_batches(spark: SparkSession, table: str, before: int | None = None) -> DataFrame | None:
     """All committed batches of a batch-keyed table (optionally only those before a batch id)."""
     if not path_exists(spark, table):
         return None
@@ -382,9 +381,3 @@ class StationCountStream:
         query.awaitTermination()
         if query.exception() is not None:
             raise query.exception()
-
-
-def run_job(job_factory: Callable[[], object]) -> object:
-    job = job_factory()
-    job.run()
-    return job

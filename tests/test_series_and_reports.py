@@ -1,4 +1,4 @@
-"""Operators without reference SQL, checked against plain pandas on whole tables."""
+"""Operators without an SQL statement, checked against plain pandas on whole tables."""
 
 import json
 import math

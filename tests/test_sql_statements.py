@@ -1,4 +1,4 @@
-"""Each job that has reference SQL returns the same rows as DuckDB over the same tables."""
+"""Each job with an SQL statement of its result returns the same rows as DuckDB over the same tables."""
 
 import datetime as dt
 import math
@@ -74,7 +74,7 @@ def duck(folder):
 
 
 @pytest.mark.parametrize("name", sorted(PAIRS))
-def test_matches_reference_sql(spark, folder, duck, name):
+def test_matches_sql_statement(spark, folder, duck, name):
     job, sql = PAIRS[name]
     want = [tuple(_norm(v) for v in r) for r in duck.sql(sql).fetchall()]
     got = [tuple(_norm(v) for v in r) for r in job(spark, folder).collect()]
