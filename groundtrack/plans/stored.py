@@ -169,6 +169,41 @@ SELECT d.day, satellites, readings, coalesce(anomalies, 0)::BIGINT AS anomalies,
        coalesce(t, 0)::BIGINT AS attitude_error_deg_anomalies, coalesce(s, 0)::BIGINT AS signal_strength_db_anomalies
 FROM d LEFT JOIN x USING (day)"""
 
+_UNPIVOT = """
+u AS (UNPIVOT r ON battery_voltage, battery_temperature, solar_panel_current, cpu_temperature, attitude_error_deg,
+      angular_velocity, signal_strength_db, latitude, longitude INTO NAME metric VALUE value),
+p AS (SELECT DISTINCT * FROM detector_profiles),
+v AS (SELECT p.profile, p.rule_order, u.satellite_id, u.timestamp, u.metric, u.value, p.threshold, p.direction
+      FROM u JOIN p ON u.metric = p.metric
+      WHERE (p.direction = '>' AND u.value > p.threshold) OR (p.direction = '<' AND u.value < p.threshold))"""
+
+THRESHOLD_ANOMALIES_BY_PROFILE_SQL = f"{_DISTINCT}, {_UNPIVOT} SELECT * FROM v"
+
+PROFILE_COMPARISON_SQL = f"""{_DISTINCT}, {_UNPIVOT},
+f AS (SELECT DISTINCT profile, metric, satellite_id, timestamp FROM v),
+pairs AS (SELECT DISTINCT profile, metric FROM p),
+t AS (SELECT count(*) AS n FROM r)
+SELECT pairs.profile, pairs.metric, count(f.timestamp)::BIGINT AS flagged_readings,
+       count(DISTINCT f.satellite_id)::BIGINT AS flagged_satellites, (count(f.timestamp) / any_value(t.n))::DOUBLE AS flagged_share
+FROM pairs CROSS JOIN t LEFT JOIN f ON pairs.profile = f.profile AND pairs.metric = f.metric
+GROUP BY pairs.profile, pairs.metric"""
+
+TOP_ANOMALOUS_SATELLITES_SQL = f"""WITH rates AS ({ANOMALY_RATE_BY_SATELLITE_SQL})
+SELECT row_number() OVER (ORDER BY anomaly_rate DESC, anomalous_readings DESC, satellite_id)::INTEGER AS rank,
+       satellite_id, readings, anomalous_readings, anomaly_rate
+FROM rates WHERE readings >= 20 ORDER BY rank LIMIT 10"""
+
+RATE_OF_CHANGE_ANOMALIES_SQL = f"""{_DISTINCT},
+p AS (SELECT satellite_id, timestamp, battery_voltage, cpu_temperature,
+             lag(timestamp) OVER w AS pt, lag(battery_voltage) OVER w AS pv, lag(cpu_temperature) OVER w AS pc
+      FROM r WINDOW w AS (PARTITION BY satellite_id ORDER BY timestamp)),
+q AS (SELECT *, (epoch_us(timestamp) - epoch_us(pt)) / 1e6 AS dt FROM p
+      WHERE pt IS NOT NULL AND epoch_us(timestamp) - epoch_us(pt) <= 900000000)
+SELECT satellite_id, timestamp, 'battery_voltage' AS metric, pv AS previous_value, battery_voltage AS value,
+       battery_voltage - pv AS delta, dt AS seconds_since_previous FROM q WHERE abs(battery_voltage - pv) > 0.5
+UNION ALL
+SELECT satellite_id, timestamp, 'cpu_temperature', pc, cpu_temperature, cpu_temperature - pc, dt FROM q WHERE abs(cpu_temperature - pc) > 20"""
+
 # ---------------------------------------------------------------- jobs
 
 # Columns each family of reports reads; the scan prunes everything else.

@@ -34,6 +34,10 @@ PAIRS = {
     "voltage_trend": (stored.voltage_trend, stored.VOLTAGE_TREND_SQL),
     "mode_share_rollup": (stored.mode_share_rollup, stored.MODE_SHARE_ROLLUP_SQL),
     "fleet_health_daily": (stored.fleet_health_daily, stored.FLEET_HEALTH_DAILY_SQL),
+    "threshold_anomalies_by_profile": (stored.threshold_anomalies_by_profile, stored.THRESHOLD_ANOMALIES_BY_PROFILE_SQL),
+    "profile_comparison": (stored.profile_comparison, stored.PROFILE_COMPARISON_SQL),
+    "top_anomalous_satellites": (stored.top_anomalous_satellites, stored.TOP_ANOMALOUS_SATELLITES_SQL),
+    "rate_of_change_anomalies": (stored.rate_of_change_anomalies, stored.RATE_OF_CHANGE_ANOMALIES_SQL),
     "incident_label_resolution": (labels.incident_label_resolution, labels.INCIDENT_LABEL_RESOLUTION_SQL),
     "incident_label_orphans": (labels.incident_label_orphans, labels.INCIDENT_LABEL_ORPHANS_SQL),
     "validate_generation_requests": (generation.validate_generation_requests, generation.VALIDATE_GENERATION_REQUESTS_SQL),
