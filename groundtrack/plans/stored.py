@@ -204,6 +204,26 @@ SELECT satellite_id, timestamp, 'battery_voltage' AS metric, pv AS previous_valu
 UNION ALL
 SELECT satellite_id, timestamp, 'cpu_temperature', pc, cpu_temperature, cpu_temperature - pc, dt FROM q WHERE abs(cpu_temperature - pc) > 20"""
 
+ROBUST_ZSCORE_ANOMALIES_SQL = f"""{_DISTINCT},
+u AS (UNPIVOT (SELECT satellite_id, timestamp, cpu_temperature, battery_voltage, signal_strength_db FROM r)
+      ON cpu_temperature, battery_voltage, signal_strength_db INTO NAME field VALUE value),
+n AS (SELECT satellite_id, count(*) AS k FROM r GROUP BY 1),
+m AS (SELECT satellite_id, field, median(value) AS median FROM u GROUP BY 1, 2),
+d AS (SELECT u.*, m.median, abs(u.value - m.median) AS dev FROM u JOIN m USING (satellite_id, field)),
+s AS (SELECT satellite_id, field, median(dev) AS mad FROM d GROUP BY 1, 2)
+SELECT d.satellite_id, d.timestamp, d.field, d.value, d.median, s.mad, d.dev / (1.4826 * s.mad) AS score
+FROM d JOIN s USING (satellite_id, field) JOIN n USING (satellite_id)
+WHERE n.k >= 10 AND s.mad > 0 AND d.dev / (1.4826 * s.mad) > 6"""
+
+ANOMALY_EPISODES_SQL = f"""{_DISTINCT}, {_ANOMALIES},
+g AS (SELECT *, CASE WHEN lag(timestamp) OVER w IS NULL
+                       OR epoch_us(timestamp) - epoch_us(lag(timestamp) OVER w) > 600000000 THEN 1 ELSE 0 END AS starts
+      FROM a WINDOW w AS (PARTITION BY satellite_id, metric ORDER BY timestamp)),
+h AS (SELECT *, sum(starts) OVER (PARTITION BY satellite_id, metric ORDER BY timestamp ROWS UNBOUNDED PRECEDING) AS episode FROM g)
+SELECT satellite_id, metric, min(timestamp) AS episode_start, max(timestamp) AS episode_end, count(*)::BIGINT AS anomalies,
+       CASE WHEN any_value(direction) = '>' THEN max(value) ELSE min(value) END AS worst_value
+FROM h GROUP BY satellite_id, metric, episode"""
+
 # ---------------------------------------------------------------- jobs
 
 # Columns each family of reports reads; the scan prunes everything else.

@@ -38,6 +38,8 @@ PAIRS = {
     "profile_comparison": (stored.profile_comparison, stored.PROFILE_COMPARISON_SQL),
     "top_anomalous_satellites": (stored.top_anomalous_satellites, stored.TOP_ANOMALOUS_SATELLITES_SQL),
     "rate_of_change_anomalies": (stored.rate_of_change_anomalies, stored.RATE_OF_CHANGE_ANOMALIES_SQL),
+    "robust_zscore_anomalies": (stored.robust_zscore_anomalies, stored.ROBUST_ZSCORE_ANOMALIES_SQL),
+    "anomaly_episodes": (stored.anomaly_episodes, stored.ANOMALY_EPISODES_SQL),
     "incident_label_resolution": (labels.incident_label_resolution, labels.INCIDENT_LABEL_RESOLUTION_SQL),
     "incident_label_orphans": (labels.incident_label_orphans, labels.INCIDENT_LABEL_ORPHANS_SQL),
     "validate_generation_requests": (generation.validate_generation_requests, generation.VALIDATE_GENERATION_REQUESTS_SQL),
