@@ -84,7 +84,12 @@ def row_indices(requests: DataFrame) -> DataFrame:
     blocks = requests.where(F.col("records") > 0).select(
         "*", F.explode(F.sequence(F.lit(0).cast("bigint"), last_block, one)).alias("_block")
     )
-    spread = blocks.repartition("request_id", "_block")
+    # An explicit partition count: adaptive execution would otherwise merge
+    # this tiny block table into one partition and expand every row in one
+    # task. The request table is configuration-sized, so counting is cheap.
+    cores = requests.sparkSession.sparkContext.defaultParallelism
+    partitions = max(1, min(blocks.count(), 4 * cores))
+    spread = blocks.repartition(partitions, "request_id", "_block")
     start = F.col("_block") * BLOCK_ROWS
     end = F.least(start + BLOCK_ROWS, F.col("records")) - 1
     return spread.select("*", F.explode(F.sequence(start, end, one)).alias("row_index")).drop("_block")
