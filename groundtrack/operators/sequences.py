@@ -45,12 +45,18 @@ def with_neighbor(
     carried = [order, *[c for c in columns if c != order]]
     bucketed = df.withColumn(BUCKET, bucket if bucket is not None else day_bucket(order))
     inner = Window.partitionBy(*by, BUCKET).orderBy(order)
-    shift = F.lag if direction == "previous" else F.lead
-    local = bucketed.select(*bucketed.columns, *[shift(c).over(inner).alias(f"_n_{c}") for c in carried])
-    # ``order`` is never null, so a missing neighbour marks the bucket's edge.
+    shift, other = (F.lag, F.lead) if direction == "previous" else (F.lead, F.lag)
+    local = bucketed.select(
+        *bucketed.columns,
+        *[shift(c).over(inner).alias(f"_n_{c}") for c in carried],
+        other(order).over(inner).alias("_o"),
+    )
+    # ``order`` is never null, so a missing neighbour marks the bucket's edge:
+    # ``_edge`` is the end that needs a carried value, ``_o`` null the end
+    # that supplies one. The edge table comes from the windowed rows, so it
+    # shares their shuffle instead of reading the input again.
     local = local.withColumn("_edge", F.col(f"_n_{order}").isNull())
-    pick = F.max_by if direction == "previous" else F.min_by
-    ends = bucketed.groupBy(*by, BUCKET).agg(pick(F.struct(*carried), F.col(order)).alias("_end"))
+    ends = local.where(F.col("_o").isNull()).select(*by, BUCKET, F.struct(*carried).alias("_end"))
     across = Window.partitionBy(*by).orderBy(BUCKET)
     carry = ends.select(*by, BUCKET, shift("_end").over(across).alias("_carry"))
     joined = local.join(carry, [*by, BUCKET], "left")
@@ -77,9 +83,15 @@ def session_start(
     bucketed = df.withColumn(BUCKET, bucket if bucket is not None else day_bucket(order))
     marks = {name: F.when(cond, F.col(order)) for name, cond in starts.items()}
     bucketed = bucketed.select(*bucketed.columns, *[m.alias(f"_mark_{n}") for n, m in marks.items()])
-    inner = Window.partitionBy(*by, BUCKET).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = bucketed.select(*bucketed.columns, *[F.max(f"_mark_{n}").over(inner).alias(f"_local_{n}") for n in marks])
-    per_bucket = bucketed.groupBy(*by, BUCKET).agg(*[F.max(f"_mark_{n}").alias(f"_bmax_{n}") for n in marks])
+    inner = Window.partitionBy(*by, BUCKET).orderBy(order)
+    running = inner.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = bucketed.select(
+        *bucketed.columns,
+        *[F.max(f"_mark_{n}").over(running).alias(f"_local_{n}") for n in marks],
+        F.lead(order).over(inner).alias("_next"),
+    )
+    # At a bucket's last row the running maximum is the bucket's maximum.
+    per_bucket = local.where(F.col("_next").isNull()).select(*by, BUCKET, *[F.col(f"_local_{n}").alias(f"_bmax_{n}") for n in marks])
     earlier = Window.partitionBy(*by).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     carry = per_bucket.select(*by, BUCKET, *[F.max(f"_bmax_{n}").over(earlier).alias(f"_carry_{n}") for n in marks])
     joined = local.join(carry, [*by, BUCKET], "left")
