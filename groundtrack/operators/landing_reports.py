@@ -45,16 +45,14 @@ def approx_latency_quantiles(valid: DataFrame, accuracy: int = 10_000) -> DataFr
 
 
 def late_arrivals(valid: DataFrame, late_after_seconds: float = 3600, very_late_seconds: float = 86400) -> DataFrame:
-    """Per station and UTC receive day holding late lines: valid, late and very late lines, late share."""
+    """Per station and UTC receive day with valid received lines: valid, late and very late lines, late share."""
     delays = _with_delay(valid).withColumn("receive_date", utc_date("received_at"))
     out = delays.groupBy("station", "receive_date").agg(
         F.count(F.lit(1)).alias("valid_lines"),
         F.count_if(F.col("delay") > late_after_seconds).alias("late_lines"),
         F.count_if(F.col("delay") > very_late_seconds).alias("very_late_lines"),
     )
-    return out.where(F.col("late_lines") > 0).withColumn(
-        "late_share", (F.col("late_lines") / F.col("valid_lines")).cast("double")
-    )
+    return out.withColumn("late_share", (F.col("late_lines") / F.col("valid_lines")).cast("double"))
 
 
 def approx_distinct_satellites_daily(valid: DataFrame, rsd: float = 0.01) -> DataFrame:

@@ -49,9 +49,7 @@ def test_late_arrivals(spark, folder, valid):
     rows = valid.dropna(subset=["received_at"])
     want = {}
     for (station, day), g in rows.groupby(["station", "receive_day"]):
-        late = int((g.delay > 3600).sum())
-        if late:
-            want[(station, day)] = (len(g), late, int((g.delay > 86400).sum()))
+        want[(station, day)] = (len(g), int((g.delay > 3600).sum()), int((g.delay > 86400).sum()))
     got = {(r.station, r.receive_date): (r.valid_lines, r.late_lines, r.very_late_lines) for r in landing.late_arrivals(spark, folder).collect()}
     assert got == want
 
