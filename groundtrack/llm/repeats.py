@@ -78,6 +78,11 @@ class Windows:
         ends = np.repeat(block.first[1:], block.counts)
         self.starts = np.flatnonzero(np.arange(len(ends)) + size <= ends)
         names, at = recompress(block.hashes)
+        # Short symbols are common; the words around one, which every window that can choose it holds, are not.
+        around = words.Sequence(block.hashes).hashes(
+            np.maximum(at - CONTEXT_BEFORE, 0), np.minimum(at + CONTEXT_AFTER, len(ends))
+        )
+        names = names >> np.uint64(32) << np.uint64(32) | around >> np.uint64(32)
         spread = np.full(len(ends), HIGHEST, dtype=np.uint64)
         spread[at] = names
         self.names = _slide(spread, np.minimum)[self.starts + CONTEXT_BEFORE]
