@@ -248,6 +248,8 @@ def pack(docs: DataFrame, tokenizer_file: str, length: int = SEQUENCE_LENGTH, en
     tokens = docs.select("doc_id", "text").mapInArrow(
         _tokenized(tokenizer_file, end_id), "doc_id long, curve long, ids binary"
     )
+    # Range partitioning reads its input twice, first for a sample of the keys.
+    tokens = tables.stage(tokens, "tokenized-documents")
     # Equal texts share a key; ordering by id and size too lets them spread over several tasks.
     order = ["curve", "doc_id", F.length("ids"), F.xxhash64("ids")]
     return tokens.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_packed(length), PIECES_SCHEMA)
