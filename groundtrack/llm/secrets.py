@@ -34,6 +34,9 @@ WIDTH = len(ALPHABET) + 1  # place 0 is for any other character
 # Nats per character by which the random model has to win.
 MIN_RATIO = 0.5
 
+# Weight of a character's overall share against the pairs seen.
+PRIOR_PAIRS = 5.0
+
 SAMPLED_DOCUMENTS = 2_000
 SAMPLED_STRINGS = 20_000
 
@@ -58,21 +61,26 @@ def train(samples: DataFrame) -> list[float]:
     """Log-likelihood ratio of each character pair, from ``samples`` (``token``, ``is_random``).
 
     Pairs are counted on Spark; the model has one number per pair of places in
-    the alphabet. Unseen pairs count as one half. Null tokens count for nothing.
+    the alphabet. A character followed by few others leans on how
+    common the next character is in its class. Null tokens count for nothing.
     """
     pairs = samples.select(
         "is_random", F.expr(f"transform(sequence(1, greatest(length(token) - 1, 1)), i -> {_pair_code('token')})").alias("pairs")
     ).where("length(token) > 1")
-    counts = [[[0.5] * WIDTH for _ in range(WIDTH)] for _ in range(2)]
+    counts = [[[0.0] * WIDTH for _ in range(WIDTH)] for _ in range(2)]
     for row in pairs.select("is_random", F.explode("pairs").alias("pair")).groupBy("is_random", "pair").count().collect():
         counts[row["is_random"]][row["pair"] // WIDTH][row["pair"] % WIDTH] += row["count"]
-    return [
-        log_share(counts[1][a], b) - log_share(counts[0][a], b) for a in range(WIDTH) for b in range(WIDTH)
-    ]
+    ordinary, random = map(_log_shares, counts)
+    return [r - o for r, o in zip(random, ordinary)]
 
 
-def log_share(row: list[float], place: int) -> float:
-    return math.log(row[place] / sum(row))
+def _log_shares(counts: list[list[float]]) -> list[float]:
+    """Log-probability of each next character given the one before."""
+    totals = [sum(column) + 0.5 for column in zip(*counts)]
+    common = [t / sum(totals) for t in totals]
+    return [
+        math.log((n + PRIOR_PAIRS * share) / (sum(row) + PRIOR_PAIRS)) for row in counts for n, share in zip(row, common)
+    ]
 
 
 def _pair_code(token: str) -> str:
