@@ -126,17 +126,17 @@ def trailing_window(
 ) -> DataFrame:
     """Aggregate each row's series over the half-open interval (order - length, order].
 
-    Rows in the last ``length`` of a day are copied into the next day's bucket
-    as context, so each bucket holds every row its windows need.
+    Each row is copied as context into every later day that the window spans,
+    so each bucket holds every row its windows need.
     """
     length_micros = int(length_seconds) * 1_000_000
     micros = F.unix_micros(F.col(order))
     day = F.floor(micros / F.lit(86_400_000_000))
-    next_day_start = (day + 1) * F.lit(86_400_000_000)
+    days_spanned = -(-length_micros // 86_400_000_000)
     own = df.select(*df.columns, day.alias(BUCKET), F.lit(False).alias("_context"))
-    context = df.where(micros > next_day_start - F.lit(length_micros)).select(
-        *df.columns, (day + 1).alias(BUCKET), F.lit(True).alias("_context")
-    )
+    context = df.select(
+        *df.columns, F.explode(F.sequence(day + 1, day + days_spanned)).alias(BUCKET), F.lit(True).alias("_context")
+    ).where(micros > F.col(BUCKET) * F.lit(86_400_000_000) - F.lit(length_micros))
     both = own.unionByName(context)
     window = (
         Window.partitionBy(*by, BUCKET)

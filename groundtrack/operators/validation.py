@@ -32,8 +32,8 @@ from groundtrack.functions.timecols import instant_literal
 _NON_FINITE_TOKEN = r"(?<lead>[:\[,]\s*)(?<sign>-?)(?:NaN|Infinity)(?=\s*[,}\]])"
 _NON_FINITE_REPLACEMENT = "${lead}${sign}1e999"
 
-# A timestamp with time and offset: YYYY-MM-DDTHH:MM:SS[.fraction](Z|+HH:MM|-HH:MM).
-_OFFSET_TIMESTAMP = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})\z"
+# A timestamp with time and offset: YYYY-MM-DDTHH:MM[:SS[.fraction]](Z|+HH:MM|-HH:MM).
+_OFFSET_TIMESTAMP = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?(Z|[+-][0-9]{2}:[0-9]{2})\z"
 # A date or date-time without an offset.
 _NAIVE_TIMESTAMP = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}(T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,6})?)?)?\z"
 # A number written as text: optional sign, digits with an optional fraction.
@@ -92,7 +92,8 @@ def _timestamp(value: Column, kind: Column) -> tuple[Column, Column]:
     """(instant, readable) for ISO text with an offset or a JSON number of epoch seconds."""
     text = F.try_variant_get(value, "$", "string")
     seconds = F.try_variant_get(value, "$", "decimal(38,6)")
-    from_text = F.when(text.rlike(_OFFSET_TIMESTAMP), text.try_cast("timestamp"))
+    with_seconds = F.regexp_replace(text, r"(T[0-9]{2}:[0-9]{2})(?=[Z+-])", "$1:00")
+    from_text = F.when(text.rlike(_OFFSET_TIMESTAMP), with_seconds.try_cast("timestamp"))
     from_epoch = F.when(F.abs(seconds) <= _MAX_EPOCH_SECONDS, F.timestamp_seconds(seconds))
     instant = F.when(kind == "STRING", from_text).when(_is_number(kind), from_epoch)
     return instant, instant.isNotNull()
