@@ -116,18 +116,3 @@ DEFAULT_RULES = (
     Rule("attitude_error_deg", ">", 5.0),
     Rule("signal_strength_db", "<", -120.0),
 )
-
-
-def default_rules(
-    max_cpu_temperature: float = 85.0,
-    min_battery_voltage: float = 7.1,
-    max_attitude_error_deg: float = 5.0,
-    min_signal_strength_db: float = -120.0,
-) -> tuple[Rule, ...]:
-    """The standard detector with each threshold configurable."""
-    return (
-        Rule("cpu_temperature", ">", max_cpu_temperature),
-        Rule("battery_voltage", "<", min_battery_voltage),
-        Rule("attitude_error_deg", ">", max_attitude_error_deg),
-        Rule("signal_strength_db", "<", min_signal_strength_db),
-    )

@@ -16,9 +16,6 @@ from pyspark.sql import functions as F
 from groundtrack import contract
 from groundtrack.contract import Rule
 
-# Rule tables are configuration; this bounds how many are evaluated inline.
-MAX_RULES = 10_000
-
 Detector = Callable[[DataFrame], DataFrame]
 
 
@@ -48,43 +45,48 @@ def threshold_anomalies(readings: DataFrame, rules: Iterable[Rule] = contract.DE
     )
 
 
-def profile_rules(profiles: DataFrame) -> dict[str, list[tuple[int, Rule]]]:
-    """Read a detector profile table (profile, rule_order, metric, direction, threshold).
+def profile_rules(profiles: DataFrame) -> DataFrame:
+    """The distinct rules of a detector profile table, typed."""
+    return profiles.select(
+        "profile",
+        F.col("rule_order").cast("int").alias("rule_order"),
+        "metric",
+        "direction",
+        F.col("threshold").cast("double").alias("threshold"),
+    ).distinct()
 
-    The table is configuration of bounded size; it is checked against
-    MAX_RULES before it is brought to the driver.
-    """
-    rules = profiles.select("profile", "rule_order", "metric", "direction", "threshold").distinct()
-    count = rules.count()
-    if count > MAX_RULES:
-        raise ValueError(f"{count} detector rules exceed the limit of {MAX_RULES}")
-    by_profile: dict[str, list[tuple[int, Rule]]] = {}
-    for row in rules.collect():
-        by_profile.setdefault(row.profile, []).append(
-            (int(row.rule_order), Rule(row.metric, row.direction, float(row.threshold)))
-        )
-    for entries in by_profile.values():
-        entries.sort(key=lambda e: e[0])
-    return by_profile
 
+def profile_limits(rules: DataFrame) -> DataFrame:
+    """Per (profile, metric) the limits a value must cross to break any of its rules: ``above``, ``below``."""
+    return rules.groupBy("profile", "metric").agg(
+        F.min(F.when(F.col("direction") == ">", F.col("threshold"))).alias("above"),
+        F.max(F.when(F.col("direction") == "<", F.col("threshold"))).alias("below"),
+    )
 
-def anomalies_by_profile(readings: DataFrame, rules: dict[str, list[tuple[int, Rule]]]) -> DataFrame:
-    """One row per (profile, rule_order, reading) violating that rule."""
-    entries = [
-        F.struct(
-            F.lit(profile).alias("profile"),
-            F.lit(order).cast("int").alias("rule_order"),
-            F.lit(r.metric).alias("metric"),
-            F.col(r.metric).cast("double").alias("value"),
-            F.lit(float(r.threshold)).alias("threshold"),
-            F.lit(r.direction).alias("direction"),
-            F.coalesce(_violates(F.col(r.metric), r.direction, r.threshold), F.lit(False)).alias("_hit"),
-        )
-        for profile, items in sorted(rules.items())
-        for order, r in items
-    ]
-    exploded = readings.select("satellite_id", "timestamp", F.inline(F.array(*entries)))
-    return exploded.where(F.col("_hit")).select(
+
+def measurements(readings: DataFrame, keep: Iterable[str] = ("satellite_id", "timestamp")) -> DataFrame:
+    """One row per reading and numeric field it has: the ``keep`` columns, ``metric`` and ``value``."""
+    fields = [f for f in contract.NUMERIC_FIELDS if f in readings.columns]
+    entries = [F.struct(F.lit(f).alias("metric"), F.col(f).cast("double").alias("value")) for f in fields]
+    return readings.select(*keep, F.inline(F.array(*entries)))
+
+
+def past_limits(readings: DataFrame, limits: DataFrame, keep: Iterable[str] = ("satellite_id", "timestamp")) -> DataFrame:
+    """One row per reading, profile and metric whose value breaks at least one rule of the profile."""
+    broken = (F.col("value") > F.col("above")) | (F.col("value") < F.col("below"))
+    return measurements(readings, keep).join(limits, "metric").where(broken).select("profile", "metric", *keep)
+
+
+def anomalies_by_profile(readings: DataFrame, rules: DataFrame) -> DataFrame:
+    """One row per (profile, rule_order, reading) violating that rule.
+
+    Values meet the rules of their metric in a join. Spark sends a small rule
+    table to every task, so the readings stay where they are, and shuffles a
+    large one.
+    """
+    above = (F.col("direction") == ">") & (F.col("value") > F.col("threshold"))
+    below = (F.col("direction") == "<") & (F.col("value") < F.col("threshold"))
+    return measurements(readings).join(rules, "metric").where(above | below).select(
         "profile", "rule_order", "satellite_id", "timestamp", "metric", "value", "threshold", "direction"
     )
 
@@ -98,7 +100,3 @@ def run_detector(readings: DataFrame, detector: Detector) -> DataFrame:
         raise TypeError(f"detector returned {result.schema.simpleString()}, expected {contract.ANOMALY_SCHEMA.simpleString()}")
     return result
 
-
-def flagged_readings(anomalies: DataFrame) -> DataFrame:
-    """Distinct (satellite_id, timestamp) with at least one anomaly row, and their row count."""
-    return anomalies.groupBy("satellite_id", "timestamp").agg(F.count(F.lit(1)).alias("anomaly_rows"))

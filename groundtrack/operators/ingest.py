@@ -19,16 +19,16 @@ from groundtrack import contract
 from groundtrack.operators.validation import reason, validate
 from groundtrack.sources.landing import line_scan
 
-# Readings observed after this instant are in the future for the landing feed.
-DEFAULT_AS_OF = datetime(2025, 5, 1, tzinfo=timezone.utc)
-
 KEY = ("satellite_id", "timestamp")
 ACCEPTED_COLUMNS = (*contract.READING_FIELDS, "source_file", "line_number")
 
 
-def validated_lines(lines: DataFrame, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    """line_scan then validate: one row per non-blank line with its verdict and typed fields."""
-    return validate(line_scan(lines), as_of)
+def validated_lines(lines: DataFrame, as_of: datetime | None = None, **options) -> DataFrame:
+    """line_scan then validate: one row per non-blank line with its verdict and typed fields.
+
+    Readings observed after ``as_of``, by default the present, are rejected.
+    """
+    return validate(line_scan(lines), as_of or datetime.now(timezone.utc), **options)
 
 
 def validation_report(validated: DataFrame) -> DataFrame:

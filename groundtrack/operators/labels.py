@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from groundtrack.contract import Rule
+from groundtrack.operators.anomalies import past_limits, profile_limits
 
 KEY = ["satellite_id", "timestamp"]
 
@@ -37,36 +37,33 @@ def judged_readings(resolved: DataFrame, readings: DataFrame) -> DataFrame:
     return readings.join(resolved.select(*KEY, "is_incident"), KEY)
 
 
-def detector_agreement(judged: DataFrame, rules: dict[str, list[tuple[int, Rule]]]) -> DataFrame:
+def detector_agreement(judged: DataFrame, rules: DataFrame) -> DataFrame:
     """Per profile: judged readings, confusion counts, precision and recall against verdicts."""
-    entries = []
-    for profile, items in sorted(rules.items()):
-        flag = F.lit(False)
-        for _, r in items:
-            hit = F.col(r.metric) > F.lit(r.threshold) if r.direction == ">" else F.col(r.metric) < F.lit(r.threshold)
-            flag = flag | F.coalesce(hit, F.lit(False))
-        entries.append(F.struct(F.lit(profile).alias("profile"), flag.alias("flagged")))
-    per_profile = judged.select("is_incident", F.inline(F.array(*entries)))
-    counts = per_profile.groupBy("profile").agg(
-        F.count(F.lit(1)).alias("judged"),
-        F.count_if(F.col("flagged") & F.col("is_incident")).alias("true_pos"),
-        F.count_if(F.col("flagged") & ~F.col("is_incident")).alias("false_pos"),
-        F.count_if(~F.col("flagged") & F.col("is_incident")).alias("false_neg"),
-        F.count_if(~F.col("flagged") & ~F.col("is_incident")).alias("true_neg"),
+    past = past_limits(judged, profile_limits(rules), (*KEY, "is_incident"))
+    hits = past.select("profile", *KEY, "is_incident").distinct().groupBy("profile").agg(
+        F.count_if("is_incident").alias("true_pos"), F.count_if(~F.col("is_incident")).alias("false_pos")
+    )
+    total = judged.agg(F.count(F.lit(1))).scalar()
+    incident_total = judged.agg(F.count_if("is_incident")).scalar()
+    # Every profile is reported, also when it flags nothing or no judged reading exists.
+    counts = rules.select("profile").distinct().join(hits, "profile", "left").select(
+        "profile",
+        total.alias("judged"),
+        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("true_pos", "false_pos")],
+        incident_total.alias("_incidents"),
+    )
+    counts = counts.select(
+        "profile",
+        "judged",
+        "true_pos",
+        "false_pos",
+        (F.col("_incidents") - F.col("true_pos")).alias("false_neg"),
+        (F.col("judged") - F.col("_incidents") - F.col("false_pos")).alias("true_neg"),
     )
     flagged = F.col("true_pos") + F.col("false_pos")
     incidents = F.col("true_pos") + F.col("false_neg")
-    # Every profile is reported, also when no judged reading exists.
-    profiles = judged.sparkSession.createDataFrame([(p,) for p in sorted(rules)], "profile string")
-    return (
-        profiles.join(counts, "profile", "left")
-        .select(
-            "profile",
-            *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("judged", "true_pos", "false_pos", "false_neg", "true_neg")],
-        )
-        .select(
-            "*",
-            F.when(flagged > 0, F.col("true_pos") / flagged).cast("double").alias("precision"),
-            F.when(incidents > 0, F.col("true_pos") / incidents).cast("double").alias("recall"),
-        )
+    return counts.select(
+        "*",
+        F.when(flagged > 0, F.col("true_pos") / flagged).cast("double").alias("precision"),
+        F.when(incidents > 0, F.col("true_pos") / incidents).cast("double").alias("recall"),
     )

@@ -158,3 +158,32 @@ def store_conflicts(accepted: DataFrame, stored_distinct: DataFrame) -> DataFram
         F.col("l_operating_mode").alias("line_mode"),
         differing.cast("int").alias("differing_fields"),
     ).where(F.col("differing_fields") > 0)
+
+
+def lost_readings(checked: DataFrame, stored: DataFrame) -> DataFrame:
+    """Readings named by rejected lines that no valid line and no stored row holds.
+
+    ``checked`` are validated lines with the names of rejects. One pass over
+    them tells both how often a reading was rejected and whether it was ever
+    valid.
+    """
+    rejected = ~F.col("valid")
+    lines = checked.select(
+        F.coalesce("satellite_id", "named_satellite").alias("satellite_id"),
+        F.coalesce("timestamp", "named_instant").alias("timestamp"),
+        "valid",
+        F.when(rejected, F.col("received_at")).alias("received_at"),
+        F.when(rejected, F.struct("source_file", "line_number", "error_field", "error_code")).alias("reject"),
+    ).where(F.col("satellite_id").isNotNull() & F.col("timestamp").isNotNull())
+    per_reading = lines.groupBy("satellite_id", "timestamp").agg(
+        F.count("reject").alias("rejected_lines"),
+        F.count_if("valid").alias("valid_lines"),
+        F.min("received_at").alias("first_received_at"),
+        F.min("reject").alias("first"),
+    )
+    lost = per_reading.where("valid_lines = 0").join(
+        stored.select("satellite_id", "timestamp"), ["satellite_id", "timestamp"], "left_anti"
+    )
+    return lost.select(
+        "satellite_id", "timestamp", "rejected_lines", "first_received_at", "first.error_field", "first.error_code"
+    )

@@ -9,6 +9,7 @@ that count anomalous readings need no join back to the anomaly rows.
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from groundtrack import contract
 from groundtrack.contract import Rule
 from groundtrack.functions import health
-from groundtrack.functions.timecols import utc_date
+from groundtrack.functions.timecols import instant_literal, seconds_between, utc_date
 
 
 def distinct_readings(stored: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -244,3 +245,18 @@ def geo_anomaly_grid(readings: DataFrame, rules: Iterable[Rule] = contract.DEFAU
         .agg(F.count(F.lit(1)).alias("readings"), F.count_if("anomalous").alias("anomalous_readings"))
         .withColumn("anomaly_rate", (F.col("anomalous_readings") / F.col("readings")).cast("double"))
     )
+
+
+def store_freshness(stored: DataFrame, as_of: datetime) -> DataFrame:
+    """Per satellite, the load delay of its newest reading and the time since its last load."""
+    latest = stored.groupBy("satellite_id").agg(
+        F.max(F.struct("timestamp", "loaded_at")).alias("newest"), F.max("loaded_at").alias("last_loaded_at")
+    )
+    return latest.select(
+        "satellite_id",
+        F.col("newest.timestamp").alias("newest_reading"),
+        "newest.loaded_at",
+        seconds_between("newest.timestamp", "newest.loaded_at").alias("load_lag_seconds"),
+        "last_loaded_at",
+        seconds_between(F.col("last_loaded_at"), instant_literal(as_of)).alias("seconds_since_load"),
+    )

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from groundtrack import contract
-from groundtrack.functions.timecols import seconds_between
+from groundtrack.functions.timecols import seconds_between, utc_hour
 from groundtrack.operators.sequences import session_start, sessions, trailing_window, with_neighbor
 
 SAT = ["satellite_id"]
@@ -144,3 +144,27 @@ def contact_passes(lines: DataFrame, max_gap_seconds: float = 600) -> DataFrame:
         F.sum("_lines").cast("bigint").alias("lines"),
         F.count(F.lit(1)).alias("readings"),
     ).select("station", "satellite_id", "pass_start", "pass_end", "lines", "readings")
+
+
+HOURLY_FIELDS = ("battery_voltage", "cpu_temperature", "attitude_error_deg", "signal_strength_db")
+
+
+def hourly_series(readings: DataFrame, max_carry_hours: int = 6) -> DataFrame:
+    """Hourly means per satellite; up to ``max_carry_hours`` silent hours repeat the last known ones.
+
+    Readings are averaged before the series are ordered, so a satellite's
+    window holds one row per hour however much it sends.
+    """
+    hours = readings.groupBy("satellite_id", utc_hour("timestamp").alias("hour")).agg(
+        F.count(F.lit(1)).alias("readings"), *[F.avg(f).alias(f) for f in HOURLY_FIELDS]
+    )
+    following = F.lead("hour").over(Window.partitionBy("satellite_id").orderBy("hour"))
+    silent = (F.unix_seconds(following) - F.unix_seconds("hour")) / 3600 - 1
+    carried = F.least(F.coalesce(silent, F.lit(0)), F.lit(max_carry_hours)).cast("int")
+    steps = hours.withColumn("carried", carried).withColumn("step", F.explode(F.sequence(F.lit(0), F.col("carried"))))
+    return steps.select(
+        "satellite_id",
+        F.timestamp_seconds(F.unix_seconds("hour") + F.col("step") * 3600).alias("hour"),
+        F.when(F.col("step") == 0, F.col("readings")).otherwise(0).alias("readings"),
+        *HOURLY_FIELDS,
+    )

@@ -118,12 +118,16 @@ def with_document(df: DataFrame, text: str = "text", name: str = "document") ->
     return staged.select(*df.columns, F.when(F.spark_partition_id() >= 0, document).alias(name))
 
 
-def validate(scanned: DataFrame, as_of: datetime) -> DataFrame:
+def validate(scanned: DataFrame, as_of: datetime, allow_unknown: bool = False, name_rejects: bool = False) -> DataFrame:
     """Validate rows of line_scan (``text`` column) and parse the accepted ones.
 
     Adds ``valid``, ``error_field``, ``error_code`` and the twelve typed
     reading fields (null where the line is invalid). Other input columns are
     kept. Whether a line is valid depends on that line alone.
+
+    ``allow_unknown`` accepts objects with other fields besides the twelve.
+    ``name_rejects`` adds ``named_satellite`` and ``named_instant``: which
+    reading a rejected line holds, if those two fields are valid.
     """
     as_of_col = instant_literal(as_of)
     base_cols = [c for c in scanned.columns]
@@ -231,6 +235,8 @@ def validate(scanned: DataFrame, as_of: datetime) -> DataFrame:
     # Unknown keys are looked for only on lines that pass every field rule.
     known = F.array(*[F.lit(n) for n in contract.READING_FIELDS])
     unknown_key = F.get(F.array_except(F.json_object_keys("_clean"), known), 0)
+    if allow_unknown:
+        unknown_key = F.lit(None).cast("string")
     step8 = step7.select(
         *base_cols,
         *[F.col(f"_t_{n}") for n in contract.READING_FIELDS],
@@ -247,12 +253,22 @@ def validate(scanned: DataFrame, as_of: datetime) -> DataFrame:
     # the JSON parse) once per use at every level.
     barrier = F.spark_partition_id() >= 0
     passed = F.col("_error").isNull() & barrier
+    names: list[Column] = []
+    if name_rejects:
+        named = ~F.col("_error.code").isin("malformed_json", "not_object") & (
+            (F.col("_error.code") == "extra_field") | ~F.col("_error.field").isin(contract.SATELLITE_ID, contract.TIMESTAMP)
+        )
+        names = [
+            F.when(named & barrier, F.col(f"_t_{contract.SATELLITE_ID}")).alias("named_satellite"),
+            F.when(named & barrier, F.col(f"_t_{contract.TIMESTAMP}")).alias("named_instant"),
+        ]
     return step9.select(
         *base_cols,
         passed.alias("valid"),
         F.when(barrier, F.col("_error.field")).alias("error_field"),
         F.when(barrier, F.col("_error.code")).alias("error_code"),
         *[F.when(passed, F.col(f"_t_{n}")).alias(n) for n in contract.READING_FIELDS],
+        *names,
     )
 
 

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+import uuid
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
 from groundtrack import session
 from groundtrack.operators import ingest, readings
 from groundtrack.sources import tables
+from groundtrack.sources.store import VersionedTable
 
-AS_OF = ingest.DEFAULT_AS_OF
+# The landing feed ends here; readings observed later are in its future.
+AS_OF = datetime(2025, 5, 1, tzinfo=timezone.utc)
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -31,6 +34,17 @@ def stored(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.stored_readings(spark, data_dir)
 
 
+def store_at(spark: SparkSession, data_dir: str, root: str | None) -> tuple[VersionedTable, DataFrame]:
+    """A store to change, and the rows it holds now.
+
+    Without ``root`` a new store is made in the workspace. A store without any
+    version yet starts with the stored readings of ``data_dir``.
+    """
+    table = VersionedTable(spark, root or f"{session.workspace(spark)}/stores/{uuid.uuid4().hex}")
+    session.configure(spark)
+    return table, table.read() if table.exists() else stored(spark, data_dir)
+
+
 def distinct_readings(spark: SparkSession, data_dir: str, columns=None) -> DataFrame:
     """Distinct stored readings, optionally only the key and ``columns``."""
     return readings.distinct_readings(stored(spark, data_dir), columns)
@@ -41,8 +55,8 @@ def landing_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(tables.telemetry_lines(spark, data_dir))
 
 
-def validated(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    return ingest.validated_lines(landing_lines(spark, data_dir), as_of)
+def validated(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, **options) -> DataFrame:
+    return ingest.validated_lines(landing_lines(spark, data_dir), as_of, **options)
 
 
 def valid_lines(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, field
 from datetime import date, datetime, timezone
 
@@ -9,10 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from groundtrack import contract, session
+from groundtrack.functions.timecols import instant_literal
 from groundtrack.operators import anomalies as anomaly_ops
 from groundtrack.operators import ingest, landing_reports, series, store_ops
 from groundtrack.operators import readings as reports
-from groundtrack.plans.common import AS_OF, accepted, landing_lines, stored, valid_lines, validated
+from groundtrack.plans.common import AS_OF, accepted, landing_lines, store_at, stored, valid_lines, validated
+from groundtrack.plans.stored import compact_store
 from groundtrack.sources import landing as landing_source
 from groundtrack.sources.store import VersionedTable, remove_own_folder, staging_path
 
@@ -106,11 +109,19 @@ def contact_passes(spark: SparkSession, data_dir: str, max_gap_seconds: float =
     return series.contact_passes(lines, max_gap_seconds)
 
 
-def merge_into_store(spark: SparkSession, data_dir: str, store_root: str | None = None, load_time: datetime = LOAD_TIME) -> DataFrame:
-    """Upsert newly accepted readings into the store as a new atomic version; returns the merged table."""
-    merged = store_ops.merge_new_readings(stored(spark, data_dir), accepted(spark, data_dir), load_time)
-    table = VersionedTable(spark, store_root or f"{session.workspace(spark)}/stored_readings")
-    table.replace(merged)
+def merge_into_store(
+    spark: SparkSession,
+    data_dir: str,
+    store_root: str | None = None,
+    load_time: datetime = LOAD_TIME,
+    readings: DataFrame | None = None,
+) -> DataFrame:
+    """Upsert accepted readings into the store as a new atomic version; returns the merged table.
+
+    ``readings`` are the accepted readings of the landing lines, if already at hand.
+    """
+    table, current = store_at(spark, data_dir, store_root)
+    table.replace(store_ops.merge_new_readings(current, readings or accepted(spark, data_dir), load_time))
     return table.read()
 
 
@@ -121,14 +132,71 @@ def replace_period(
     last_day: date = date(2025, 4, 10),
     store_root: str | None = None,
     load_time: datetime = LOAD_TIME,
+    readings: DataFrame | None = None,
 ) -> DataFrame:
-    """Replace the stored rows of [first_day, last_day] by the accepted readings of those days."""
-    result = store_ops.replace_days(stored(spark, data_dir), accepted(spark, data_dir), first_day, last_day, load_time)
-    table = VersionedTable(spark, store_root or f"{session.workspace(spark)}/stored_readings")
-    table.replace(result)
+    """Replace the store's rows of [first_day, last_day] by the accepted readings of those days."""
+    table, current = store_at(spark, data_dir, store_root)
+    table.replace(store_ops.replace_days(current, readings or accepted(spark, data_dir), first_day, last_day, load_time))
     return table.read()
 
 
+def store_update_cycle(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+    """Replace a period, compact and merge in one store, then summarise each satellite from it.
+
+    Each step works on the version the one before wrote; if a step fails, that
+    version stays readable. The result's ``store_rows`` is the store's row count.
+    """
+    root = store_at(spark, data_dir, store_root)[0].root
+    stage = staging_path(spark, "accepted")
+    accepted(spark, data_dir).write.parquet(stage)
+    readings = spark.read.parquet(stage)
+    replace_period(spark, data_dir, store_root=root, readings=readings)
+    compact_store(spark, data_dir, root)
+    merged = merge_into_store(spark, data_dir, root, readings=readings)
+    remove_own_folder(spark, stage)
+    result = reports.fleet_summary(merged)
+    result.store_rows = merged.count()
+    return result
+
+
+def lost_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings that only ever arrived as rejected lines, to be requested again."""
+    checked = validated(spark, data_dir, name_rejects=True)
+    return landing_reports.lost_readings(checked, stored(spark, data_dir))
+
+
+def replay_quarantine(spark: SparkSession, data_dir: str, workspace_dir: str | None = None) -> DataFrame:
+    """Quarantine the landing feed, then check the rejects again with unknown fields allowed.
+
+    Returns the recovered readings. They join the accepted table, and all lines
+    that now pass leave the quarantine.
+    """
+    root = workspace_dir or f"{session.workspace(spark)}/replays/{uuid.uuid4().hex}"
+    rejects, kept = VersionedTable(spark, f"{root}/quarantine"), VersionedTable(spark, f"{root}/accepted_readings")
+    if not (rejects.exists() and kept.exists()):
+        kept.replace(accepted(spark, data_dir))
+        quarantine(spark, data_dir, rejects.root)
+    return replay(spark, rejects, kept)
+
+
+def replay(spark: SparkSession, rejects: VersionedTable, kept: VersionedTable, as_of: datetime = AS_OF) -> DataFrame:
+    """Move quarantined lines that pass without the rule on unknown fields to the accepted readings.
+
+    The accepted table is written first. A replay that stops in between finds
+    those readings accepted when it runs again, so both tables end up the same.
+    """
+    session.configure(spark)
+    before, held = kept.read(), rejects.read()
+    suspects = held.where(F.col("error_code") == "extra_field").select("source_file", "line_number", "raw")
+    checked = ingest.validated_lines(suspects, as_of, allow_unknown=True)
+    recovered = ingest.first_valid_per_key(checked).join(before.select(*ingest.KEY), list(ingest.KEY), "left_anti")
+    recovered = recovered.select(*ingest.ACCEPTED_COLUMNS)
+    kept.replace(before.unionByName(recovered))
+    passed = checked.where("valid").select("source_file", "line_number")
+    rejects.replace(held.join(passed, ["source_file", "line_number"], "left_anti").select(*held.columns))
+    return recovered
+
+
 @dataclass
 class IngestReport:
     """What an ingest run did: its counts, anomaly counts and where it wrote."""
@@ -158,7 +226,7 @@ def run_ingest(
     lines: DataFrame,
     store: VersionedTable,
     quarantine_table: VersionedTable,
-    as_of: datetime = AS_OF,
+    as_of: datetime | None = None,
 ) -> IngestReport:
     """Validate, quarantine, dedup, enrich and store landing lines; report counts.
 
@@ -175,13 +243,15 @@ def run_ingest(
 
 
 def _ingest_from_stage(spark, lines, stage, store, quarantine_table, as_of) -> IngestReport:
-    ingest.validated_lines(lines, as_of).write.parquet(stage)
+    # Only rejects are written out as text again.
+    text = F.when(~F.col("valid"), F.col("text"))
+    ingest.validated_lines(lines, as_of).withColumn("text", text).write.parquet(stage)
     checked = spark.read.parquet(stage)
     kept = ingest.first_valid_per_key(checked)
     if checked.where(F.col("valid")).limit(1).count() == 0:
         row = ingest.ingestion_stats(checked, kept).first()
         raise IngestFailed(IngestReport(row.received, row.valid, row.invalid, row.duplicates))
-    store.replace(reports.enrich(kept))
+    store.replace(reports.enrich(kept).withColumn("loaded_at", instant_literal(datetime.now(timezone.utc))))
     quarantine_table.replace(ingest.quarantine(checked))
     stored_now = store.read()
     # Only the number of kept rows enters the totals, so the stored table stands in for them.
@@ -201,9 +271,25 @@ def _ingest_from_stage(spark, lines, stage, store, quarantine_table, as_of) -> I
 def ingest_job(spark: SparkSession, data_dir: str, workspace_dir: str | None = None) -> DataFrame:
     """Ingest all landing lines into the stored table; returns the new stored table."""
     root = workspace_dir or session.workspace(spark)
-    store = VersionedTable(spark, f"{root}/ingested_readings")
+    store = VersionedTable(spark, f"{root}/stored_readings")
     rejects = VersionedTable(spark, f"{root}/quarantine")
-    report = run_ingest(spark, landing_lines(spark, data_dir), store, rejects)
+    report = run_ingest(spark, landing_lines(spark, data_dir), store, rejects, AS_OF)
     result = store.read().select(*contract.READING_FIELDS, *contract.HEALTH_COLUMNS)
     result.ingest_report = report
     return result
+
+
+def ingest_jsonl_path(spark: SparkSession, path: str, export_dir: str, as_of: datetime | None = None) -> DataFrame:
+    """Ingest the JSON Lines files under ``path`` and export the accepted readings as Parquet.
+
+    The export is a new version of the table ``<export_dir>/stored_readings``.
+    Returns it, with the run's counts as ``ingest_report``. A missing path
+    fails; without any accepted reading the last export stays and the run fails.
+    """
+    session.configure(spark)
+    export = VersionedTable(spark, f"{export_dir}/stored_readings")
+    rejects = VersionedTable(spark, f"{export_dir}/quarantine")
+    report = run_ingest(spark, landing_source.read_jsonl_lines(spark, path), export, rejects, as_of)
+    result = export.read().select(*contract.READING_FIELDS, *contract.HEALTH_COLUMNS)
+    result.ingest_report = report
+    return result

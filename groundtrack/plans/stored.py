@@ -13,9 +13,8 @@ from groundtrack.functions import health
 from groundtrack.operators import anomalies as anomaly_ops
 from groundtrack.operators import readings as reports
 from groundtrack.operators import series, statistics, store_ops
-from groundtrack.plans.common import distinct_readings, stored
+from groundtrack.plans.common import AS_OF, distinct_readings, store_at, stored
 from groundtrack.sources import sinks, tables
-from groundtrack.sources.store import NothingIngestedError, VersionedTable, path_exists
 
 # ---------------------------------------------------------------- SQL statements
 # Each constant states, in DuckDB SQL over the same tables, what the job of the
@@ -224,6 +223,38 @@ SELECT satellite_id, metric, min(timestamp) AS episode_start, max(timestamp) AS
        CASE WHEN any_value(direction) = '>' THEN max(value) ELSE min(value) END AS worst_value
 FROM h GROUP BY satellite_id, metric, episode"""
 
+STORE_FRESHNESS_SQL = """
+SELECT satellite_id, max(timestamp) AS newest_reading, arg_max(loaded_at, timestamp) AS loaded_at,
+       (epoch_us(arg_max(loaded_at, timestamp)) - epoch_us(max(timestamp))) / 1e6 AS load_lag_seconds,
+       max(loaded_at) AS last_loaded_at,
+       (epoch_us(TIMESTAMPTZ '2025-05-01 00:00:00+00') - epoch_us(max(loaded_at))) / 1e6 AS seconds_since_load
+FROM stored_readings GROUP BY satellite_id"""
+
+HOURLY_SERIES_SQL = """
+WITH r AS (SELECT DISTINCT satellite_id, timestamp, battery_voltage, cpu_temperature, attitude_error_deg, signal_strength_db
+           FROM stored_readings),
+h AS (SELECT satellite_id, date_trunc('hour', timestamp) AS hour, count(*)::BIGINT AS readings, avg(battery_voltage) AS v,
+             avg(cpu_temperature) AS c, avg(attitude_error_deg) AS a, avg(signal_strength_db) AS s
+      FROM r GROUP BY ALL),
+n AS (SELECT *, lead(hour) OVER (PARTITION BY satellite_id ORDER BY hour) AS following FROM h)
+SELECT satellite_id, hour, readings, v AS battery_voltage, c AS cpu_temperature, a AS attitude_error_deg, s AS signal_strength_db FROM n
+UNION ALL
+SELECT satellite_id, hour + to_hours(k), 0, v, c, a, s FROM n, range(1, 7) t(k) WHERE hour + to_hours(k) < following"""
+
+SENSOR_DRIFT_SQL = """
+WITH r AS (SELECT DISTINCT satellite_id, timestamp, battery_voltage, battery_temperature, solar_panel_current, cpu_temperature,
+                  attitude_error_deg, angular_velocity, signal_strength_db FROM stored_readings),
+v AS (UNPIVOT r ON battery_voltage, battery_temperature, solar_panel_current, cpu_temperature, attitude_error_deg,
+      angular_velocity, signal_strength_db INTO NAME field VALUE value),
+c AS (SELECT satellite_id, field, value, count(*) FILTER (timestamp < TIMESTAMPTZ '2025-03-01 00:00:00+00') AS old,
+             count(*) FILTER (timestamp >= TIMESTAMPTZ '2025-03-01 00:00:00+00') AS new FROM v GROUP BY ALL),
+w AS (SELECT *, sum(old) OVER up AS old_up, sum(new) OVER up AS new_up,
+             sum(old) OVER (PARTITION BY satellite_id, field) AS old_all, sum(new) OVER (PARTITION BY satellite_id, field) AS new_all
+      FROM c WINDOW up AS (PARTITION BY satellite_id, field ORDER BY value))
+SELECT satellite_id, field, max(old_all)::BIGINT AS baseline_readings, max(new_all)::BIGINT AS recent_readings,
+       max(abs(old_up / old_all - new_up / new_all))::DOUBLE AS drift
+FROM w WHERE old_all > 0 AND new_all > 0 GROUP BY satellite_id, field"""
+
 # ---------------------------------------------------------------- jobs
 
 # Columns each family of reports reads; the scan prunes everything else.
@@ -251,9 +282,6 @@ def satellite_summary(spark: SparkSession, data_dir: str, satellite: str | None
 def store_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row count of the stored table, exact repeats included."""
     session.configure(spark)
-    path = tables.table_path(data_dir, "stored_readings")
-    if not path_exists(spark, path):
-        raise NothingIngestedError(f"nothing has been ingested yet: no stored table at {path}")
     return tables.stored_readings(spark, data_dir).agg(F.count(F.lit(1)).alias("rows"))
 
 
@@ -278,26 +306,14 @@ def threshold_anomalies_by_profile(spark: SparkSession, data_dir: str) -> DataFr
 
 def profile_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per (profile, metric): readings and satellites flagged, and the flagged share."""
-    rules = anomaly_ops.profile_rules(tables.read_table(spark, data_dir, "detector_profiles"))
-    readings = distinct_readings(spark, data_dir, sorted({r.metric for items in rules.values() for _, r in items}))
-    pairs = sorted({(p, r.metric) for p, items in rules.items() for _, r in items})
-    entries = []
-    for profile, metric in pairs:
-        flag = F.lit(False)
-        for _, r in rules[profile]:
-            if r.metric == metric:
-                hit = F.col(metric) > F.lit(r.threshold) if r.direction == ">" else F.col(metric) < F.lit(r.threshold)
-                flag = flag | F.coalesce(hit, F.lit(False))
-        entries.append(F.struct(F.lit(profile).alias("profile"), F.lit(metric).alias("metric"), flag.alias("_flag")))
-    flagged = readings.select("satellite_id", F.inline(F.array(*entries))).where("_flag")
-    per_sat = flagged.groupBy("profile", "metric", "satellite_id").agg(F.count(F.lit(1)).alias("_n"))
+    limits = anomaly_ops.profile_limits(anomaly_ops.profile_rules(tables.read_table(spark, data_dir, "detector_profiles")))
+    readings = distinct_readings(spark, data_dir)
+    per_sat = anomaly_ops.past_limits(readings, limits).groupBy("profile", "metric", "satellite_id").agg(F.count(F.lit(1)).alias("_n"))
     per_pair = per_sat.groupBy("profile", "metric").agg(
         F.sum("_n").cast("bigint").alias("flagged_readings"), F.count(F.lit(1)).alias("flagged_satellites")
     )
     total = readings.agg(F.count(F.lit(1))).scalar()
-    # The (profile, metric) pairs come from the size-checked rule table.
-    all_pairs = spark.createDataFrame(pairs, "profile string, metric string")
-    return all_pairs.join(per_pair, ["profile", "metric"], "left").select(
+    return limits.select("profile", "metric").join(per_pair, ["profile", "metric"], "left").select(
         "profile",
         "metric",
         F.coalesce("flagged_readings", F.lit(0)).cast("bigint").alias("flagged_readings"),
@@ -409,9 +425,9 @@ def store_duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compact_store(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
-    """Rewrite the stored table without exact repeats as a new atomic version; returns the new table."""
-    target = VersionedTable(spark, store_root or f"{session.workspace(spark)}/stored_readings")
-    target.replace(store_ops.compact(stored(spark, data_dir)))
+    """Rewrite the store without exact repeats as a new atomic version; returns the new table."""
+    target, current = store_at(spark, data_dir, store_root)
+    target.replace(store_ops.compact(current))
     return target.read()
 
 
@@ -508,3 +524,18 @@ def export_jsonl(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     result = spark.read.text(target).select(F.col("value").alias("line"))
     result.lines_written = written
     return result
+
+
+def store_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per satellite, how late its newest reading was loaded and how long ago its last load was."""
+    return reports.store_freshness(stored(spark, data_dir), AS_OF)
+
+
+def hourly_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly means per satellite, short silences filled from the last known hour."""
+    return series.hourly_series(distinct_readings(spark, data_dir, series.HOURLY_FIELDS))
+
+
+def sensor_drift(spark: SparkSession, data_dir: str, recent_from: datetime = datetime(2025, 3, 1, tzinfo=timezone.utc)) -> DataFrame:
+    """How far each satellite's recent values have moved from its earlier ones, per sensor."""
+    return statistics.sensor_drift(distinct_readings(spark, data_dir, statistics.DRIFT_FIELDS), recent_from)

@@ -44,7 +44,8 @@ def read_jsonl_lines(spark: SparkSession, path: str) -> DataFrame:
     file, turns them into 1-based line numbers. The join on that table lets
     adaptive execution broadcast it when small and shuffle it otherwise.
     """
-    scan = spark.read.text(path).select(
+    # Only line feeds end a line; a carriage return belongs to the text.
+    scan = spark.read.option("recursiveFileLookup", "true").text(path, lineSep="\n").select(
         F.col("_metadata.file_path").alias("source_file"),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.monotonically_increasing_id().alias("row_id"),

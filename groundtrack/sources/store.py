@@ -9,7 +9,6 @@ readable. Old versions are left in place for the operator's retention policy.
 
 from __future__ import annotations
 
-import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,24 +41,31 @@ def written_rows(spark: SparkSession, path: str, fmt: str = "parquet") -> int:
     return spark.read.format(fmt).load(path).count()
 
 
+def folders(spark: SparkSession, root: str, prefix: str, committed: bool = True) -> list[str]:
+    """Names of the folders in ``root`` that start with ``prefix``, sorted.
+
+    Only those whose write was completed count, unless ``committed`` is false.
+    """
+    fs, path, jvm = _fs(spark, root)
+    if not fs.exists(path):
+        return []
+    found = [s.getPath() for s in fs.listStatus(path) if s.isDirectory() and s.getPath().getName().startswith(prefix)]
+    return sorted(p.getName() for p in found if not committed or fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")))
+
+
 class VersionedTable:
-    """A named table under ``root`` whose versions are folders ``v-<millis>-<id>``."""
+    """A named table under ``root`` whose versions are folders ``v-<number>-<id>``.
+
+    Numbers go up by one from the last folder, so the order of versions does
+    not depend on anyone's clock.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
     def versions(self) -> list[str]:
-        fs, root, jvm = _fs(self.spark, self.root)
-        if not fs.exists(root):
-            return []
-        names = []
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if status.isDirectory() and name.startswith("v-"):
-                if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                    names.append(name)
-        return sorted(names)
+        return folders(self.spark, self.root, "v-")
 
     def current_path(self) -> str | None:
         versions = self.versions()
@@ -76,7 +82,9 @@ class VersionedTable:
 
     def replace(self, df: DataFrame) -> int:
         """Write ``df`` as the new current version; returns the number of rows written."""
-        version = f"{self.root}/v-{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+        begun = folders(self.spark, self.root, "v-", committed=False)
+        number = int(begun[-1].split("-")[1]) + 1 if begun else 1
+        version = f"{self.root}/v-{number:015d}-{uuid.uuid4().hex[:8]}"
         df.write.mode("errorifexists").parquet(version)
         return written_rows(self.spark, version)
 

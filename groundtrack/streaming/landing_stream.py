@@ -29,18 +29,19 @@ from groundtrack.operators import anomalies as anomaly_ops
 from groundtrack.operators import ingest
 from groundtrack.operators.readings import round3
 from groundtrack.sources import landing as landing_source
-from groundtrack.sources.store import path_exists
+from groundtrack.sources.store import folders
 
 KEY = ["satellite_id", "timestamp"]
 BATCH = "batch_id"
 
 
 def landing_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 64) -> DataFrame:
-    """The landing folder as a stream of whole files, oldest first."""
+    """The landing folder, subfolders included, as a stream of whole files, oldest first."""
     return (
         spark.readStream.schema(contract.LINES_SCHEMA)
         .option("maxFilesPerTrigger", files_per_batch)
         .option("latestFirst", "false")
+        .option("recursiveFileLookup", "true")
         .parquet(landing_dir)
     )
 
@@ -49,33 +50,21 @@ def _write_batch(df: DataFrame, table: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{table}/{BATCH}={batch_id}")
 
 
-def read_batches(spark: SparkSession, table: str, before: int | None = None) -> DataFrame | None:
-    """All committed batches of a batch-keyed table (optionally only those before a batch id)."""
-    if not path_exists(spark, table):
-        return None
-    df = spark.read.option("basePath", table).parquet(table)
-    if before is not None:
-        df = df.where(F.col(BATCH) < before)
-    return df.drop(BATCH)
+def committed_batches(spark: SparkSession, table: str) -> list[int]:
+    """Ids of the batches whose write was completed; an interrupted one is left to its replay."""
+    return sorted(int(name.split("=")[1]) for name in folders(spark, table, f"{BATCH}="))
 
 
-def _versioned_state(spark: SparkSession, table: str, batch_id: int) -> DataFrame | None:
-    """The newest state version written by a batch before ``batch_id``."""
-    if not path_exists(spark, table):
-        return None
-    df = spark.read.option("basePath", table).parquet(table).where(F.col(BATCH) < batch_id)
-    latest = df.agg(F.max(BATCH)).first()[0]
-    if latest is None:
-        return None
-    return df.where(F.col(BATCH) == latest).drop(BATCH)
+def read_batches(spark: SparkSession, table: str, before: int | None = None) -> DataFrame | None:
+    """All committed batches of a batch-keyed table (optionally only those before a batch id)."""
+    batches = [b for b in committed_batches(spark, table) if before is None or b < before]
+    return spark.read.parquet(*[f"{table}/{BATCH}={b}" for b in batches]) if batches else None
 
 
-def latest_version(spark: SparkSession, table: str) -> DataFrame | None:
-    if not path_exists(spark, table):
-        return None
-    df = spark.read.option("basePath", table).parquet(table)
-    latest = df.agg(F.max(BATCH)).first()[0]
-    return None if latest is None else df.where(F.col(BATCH) == latest).drop(BATCH)
+def latest_version(spark: SparkSession, table: str, before: int | None = None) -> DataFrame | None:
+    """The state that the last committed batch (before a batch id) left."""
+    batches = [b for b in committed_batches(spark, table) if before is None or b < before]
+    return spark.read.parquet(f"{table}/{BATCH}={batches[-1]}") if batches else None
 
 
 def new_accepted(batch: DataFrame, accepted_table: str, batch_id: int, as_of: datetime) -> tuple[DataFrame, DataFrame]:
@@ -127,7 +116,7 @@ class LandingJob:
 class IngestStream(LandingJob):
     """Accepted readings and quarantine, continuously; same rows as a batch ingest."""
 
-    def __init__(self, *args, as_of: datetime = ingest.DEFAULT_AS_OF, with_alerts: bool = False, **kwargs):
+    def __init__(self, *args, as_of: datetime | None = None, with_alerts: bool = False, **kwargs):
         super().__init__(*args, **kwargs)
         self.as_of = as_of
         self.with_alerts = with_alerts
@@ -154,7 +143,7 @@ class IngestStream(LandingJob):
 class QuarantineStream(LandingJob):
     """Rejected lines only; a line's verdict depends on that line alone."""
 
-    def __init__(self, *args, as_of: datetime = ingest.DEFAULT_AS_OF, **kwargs):
+    def __init__(self, *args, as_of: datetime | None = None, **kwargs):
         super().__init__(*args, **kwargs)
         self.as_of = as_of
         self.quarantine = f"{self.out_dir}/quarantine"
@@ -178,7 +167,7 @@ class StatefulAcceptedStream(IngestStream):
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         super().handle(batch, batch_id)
         fresh = self.spark.read.parquet(f"{self.accepted}/{BATCH}={batch_id}")
-        previous = _versioned_state(self.spark, self.state, batch_id)
+        previous = latest_version(self.spark, self.state, before=batch_id)
         _write_batch(self.fold(previous, fresh), self.state, batch_id)
 
 
@@ -229,6 +218,30 @@ class LatestStateStream(StatefulAcceptedStream):
         return latest.select("satellite_id", *[F.col(f"_r.{c}").alias(c) for c in others])
 
 
+class IngestMetricsStream(IngestStream):
+    """Ingest that also counts, per micro-batch, received, accepted, rejected and duplicate lines."""
+
+    def __init__(self, *args, **kwargs):
+        super().__init__(*args, **kwargs)
+        self.metrics = f"{self.out_dir}/metrics"
+
+    def handle(self, batch: DataFrame, batch_id: int) -> None:
+        super().handle(batch, batch_id)
+        text = landing_source.strip_text(F.col("raw"))
+        accepted, rejected = (
+            self.spark.read.parquet(f"{table}/{BATCH}={batch_id}").agg(F.count(F.lit(1))).scalar()
+            for table in (self.accepted, self.quarantine)
+        )
+        counts = batch.agg(
+            F.min("source_file").alias("first_file"),
+            F.max("source_file").alias("last_file"),
+            F.count_distinct("source_file").alias("files"),
+            F.count_if(F.length(text) > 0).alias("received"),
+        ).select(F.lit(batch_id).cast("bigint").alias("batch"), "*", accepted.alias("accepted"), rejected.alias("rejected"))
+        counts = counts.withColumn("duplicates", F.col("received") - F.col("accepted") - F.col("rejected"))
+        _write_batch(counts, self.metrics, batch_id)
+
+
 class WindowHealthStream(IngestStream):
     """Per satellite and one-minute window: counted readings, voltage sum and peak CPU.
 
@@ -288,7 +301,7 @@ class BoundedDedupStream(LandingJob):
     b+1, and any line of its own bucket is within the horizon.
     """
 
-    def __init__(self, *args, as_of: datetime = ingest.DEFAULT_AS_OF, horizon_seconds: int = 86_400, **kwargs):
+    def __init__(self, *args, as_of: datetime | None = None, horizon_seconds: int = 86_400, **kwargs):
         super().__init__(*args, **kwargs)
         self.as_of = as_of
         self.h = horizon_seconds * 1_000_000
@@ -325,7 +338,7 @@ class BoundedDedupStream(LandingJob):
         )
         survivors = flagged.where(~inside)
         # Against earlier batches: the per-bucket state.
-        state = _versioned_state(self.spark, self.state, batch_id)
+        state = latest_version(self.spark, self.state, before=batch_id)
         if state is not None:
             probe = survivors.select(*KEY, "source_file", "line_number", "_r", "_b")
             near = (

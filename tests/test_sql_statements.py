@@ -40,6 +40,9 @@ PAIRS = {
     "rate_of_change_anomalies": (stored.rate_of_change_anomalies, stored.RATE_OF_CHANGE_ANOMALIES_SQL),
     "robust_zscore_anomalies": (stored.robust_zscore_anomalies, stored.ROBUST_ZSCORE_ANOMALIES_SQL),
     "anomaly_episodes": (stored.anomaly_episodes, stored.ANOMALY_EPISODES_SQL),
+    "store_freshness": (stored.store_freshness, stored.STORE_FRESHNESS_SQL),
+    "hourly_series": (stored.hourly_series, stored.HOURLY_SERIES_SQL),
+    "sensor_drift": (stored.sensor_drift, stored.SENSOR_DRIFT_SQL),
     "incident_label_resolution": (labels.incident_label_resolution, labels.INCIDENT_LABEL_RESOLUTION_SQL),
     "incident_label_orphans": (labels.incident_label_orphans, labels.INCIDENT_LABEL_ORPHANS_SQL),
     "validate_generation_requests": (generation.validate_generation_requests, generation.VALIDATE_GENERATION_REQUESTS_SQL),
