@@ -14,7 +14,7 @@ from groundtrack.plans import landing
 from groundtrack.sources import landing as landing_source
 from groundtrack.sources.store import NothingIngestedError, VersionedTable
 
-from test_validation import line
+from test_validation import BASE, line
 
 AS_OF = datetime(2025, 5, 1, tzinfo=timezone.utc)
 
@@ -55,7 +55,7 @@ def test_earlier_line_wins_and_invalid_never_claims(spark):
     df = lines_df(spark, [first, later, broken, fixed])
     checked = ingest.validated_lines(df, AS_OF)
     kept = {(r.satellite_id, r.line_number, r.battery_voltage) for r in ingest.first_valid_per_key(checked).collect()}
-    assert kept == {("SAT-001", 1, 7.5), ("SAT-009", 4, 7.8)}
+    assert kept == {("SAT-317", 1, 7.5), ("SAT-009", 4, BASE["battery_voltage"])}
     assert stats(spark, df) == {"received": 4, "valid": 2, "invalid": 1, "duplicates": 1}
 
 
