@@ -9,6 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from groundtrack.llm import exact_dedup, mixing, near_dedup, packing, quality, tables
 
 
+# Documents that share this much of their shingles count as one.
+MIN_SIMILARITY_PERCENT = 80
+
+
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that fail the quality rules, and boilerplate lines from the others."""
     return quality.clean_documents(docs)
@@ -21,7 +25,7 @@ def exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of similar texts."""
-    return near_dedup.without_near_copies(docs)
+    return near_dedup.without_near_copies(docs, MIN_SIMILARITY_PERCENT)
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -3,13 +3,14 @@
 A document is the set of its five-word shingles. Its sketch has several
 repetitions of a small HyperMinHash: a shingle's hash picks a bucket, and the
 bucket keeps its smallest hash as a count of leading zeros and some bits of
-mantissa. Bands of registers, one from each repetition, gather candidates into
-coarse groups. Within a group, estimates from the sketches, corrected for
+mantissa. Bands of registers from different repetitions, shaped by the
+similarity asked for, gather candidates into coarse groups. Within a group, estimates from the sketches, corrected for
 register collisions, select what is compared on the full sets.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,15 +24,14 @@ from groundtrack.llm.components import connected_components
 SHINGLE = 5
 MIN_SIMILARITY_PERCENT = 85
 
-# Two documents of similarity 0.85 share a band with probability 0.27; they
-# miss all 32 bands once in 26,000 pairs.
 REPETITIONS = 8
 BUCKETS = 16
-SHIFTS = 2
 MANTISSA_BITS = 10
 
-# Sets this small are either equal or below the threshold.
-SMALLEST_BANDED = 6
+# Two sets just at the threshold may miss all bands once in this many pairs.
+PAIRS_PER_MISS = 25_000
+# With more shifts, bands would have more than one register in common.
+MAX_SHIFTS = 4
 
 # Groups with more shingles than this are compared block by block.
 BLOCK_SHINGLES = 2_000_000
@@ -79,14 +79,29 @@ def registers(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return result
 
 
-def band_keys(sketch: np.ndarray) -> np.ndarray:
-    """Hash of each band: one register from every repetition; 0 where all of them are empty."""
+def band_shape(percent: int) -> tuple[int, int]:
+    """Registers per band, and shifts of BUCKETS bands each, that find pairs of ``percent`` similarity.
+
+    The longest bands that need no more than MAX_SHIFTS are the most selective.
+    """
+    for length in range(REPETITIONS, 1, -1):
+        missed = 1 - min(percent / 100, 0.999) ** length
+        shifts = math.ceil(math.log(PAIRS_PER_MISS) / -math.log(missed) / BUCKETS)
+        if shifts <= MAX_SHIFTS:
+            return length, shifts
+    raise ValueError(f"no bands find pairs of only {percent} % similarity")
+
+
+def band_keys(sketch: np.ndarray, percent: int) -> np.ndarray:
+    """Hash of each band: registers from different repetitions; 0 where all of them are empty."""
     keys = []
-    for shift in range(SHIFTS):
+    length, shifts = band_shape(percent)
+    for shift in range(shifts):
         key = np.full((len(sketch), BUCKETS), 1 + shift, dtype=np.uint64)
         empty = np.ones((len(sketch), BUCKETS), dtype=bool)
-        for repetition in range(REPETITIONS):
-            column = np.roll(sketch[:, repetition], -shift * (2 * repetition + 1), axis=1)
+        for step in range(length):
+            repetition = (shift * length + step) % REPETITIONS
+            column = np.roll(sketch[:, repetition], -shift * repetition, axis=1)
             key = words.mix(key * words.BASE + column)
             empty &= column == EMPTY
         key = words.mix(key + np.arange(BUCKETS, dtype=np.uint64))
@@ -107,24 +122,28 @@ def estimated_similarity(one: np.ndarray, others: np.ndarray) -> np.ndarray:
     return (share - chance) / (1 - chance)
 
 
-def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in words.blocks(batches):
-        hashes, offsets = shingle_sets(batch["text"])
-        sizes = np.diff(offsets)
-        bands = band_keys(registers(hashes, offsets))
-        bands[sizes < SMALLEST_BANDED] = 0
-        present = bands != 0
-        band_offsets = np.concatenate([[0], np.cumsum(present.sum(axis=1))]).astype(np.int32)
-        set_keys = words.Sequence(hashes).hashes(offsets[:-1], offsets[1:])
-        yield pa.RecordBatch.from_arrays(
-            [
-                batch["doc_id"],
-                pa.array(sizes.astype(np.int64)),
-                pa.array(set_keys.view(np.int64)),
-                pa.ListArray.from_arrays(pa.array(band_offsets), pa.array(bands[present].view(np.int64))),
-            ],
-            names=["doc_id", "n_shingles", "set_key", "bands"],
-        )
+def _sketch(percent: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in words.blocks(batches):
+            hashes, offsets = shingle_sets(batch["text"])
+            sizes = np.diff(offsets)
+            bands = band_keys(registers(hashes, offsets), percent)
+            # Sets so small that one more shingle takes them below the threshold link with equal sets only.
+            bands[100 * sizes < percent * (sizes + 1)] = 0
+            present = bands != 0
+            band_offsets = np.concatenate([[0], np.cumsum(present.sum(axis=1))]).astype(np.int32)
+            set_keys = words.Sequence(hashes).hashes(offsets[:-1], offsets[1:])
+            yield pa.RecordBatch.from_arrays(
+                [
+                    batch["doc_id"],
+                    pa.array(sizes.astype(np.int64)),
+                    pa.array(set_keys.view(np.int64)),
+                    pa.ListArray.from_arrays(pa.array(band_offsets), pa.array(bands[present].view(np.int64))),
+                ],
+                names=["doc_id", "n_shingles", "set_key", "bands"],
+            )
+
+    return run
 
 
 class _Group:
@@ -199,9 +218,9 @@ def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch["node"], batch["parts"], stored], names=["node", "parts", "shingles"])
 
 
-def classes(docs: DataFrame) -> DataFrame:
+def classes(docs: DataFrame, percent: int) -> DataFrame:
     """Each document's set size, set key and, as ``node``, the smallest doc_id with an equal set."""
-    sketched = tables.stage(docs.select("doc_id", "text").mapInArrow(_sketch, SKETCH_SCHEMA), "shingle-sketches")
+    sketched = tables.stage(docs.select("doc_id", "text").mapInArrow(_sketch(percent), SKETCH_SCHEMA), "shingle-sketches")
     return sketched
 
 
@@ -223,7 +242,7 @@ def similar_groups(docs: DataFrame, percent: int = MIN_SIMILARITY_PERCENT) -> Da
     doc_id share its component; null ids get a component of null unless they
     link with others. Other columns are ignored.
     """
-    sketched = classes(docs)
+    sketched = classes(docs, percent)
     sets = (
         sketched.where("n_shingles > 0")
         .groupBy("set_key")
@@ -262,9 +281,9 @@ def similar_groups(docs: DataFrame, percent: int = MIN_SIMILARITY_PERCENT) -> Da
     )
 
 
-def without_near_copies(docs: DataFrame) -> DataFrame:
+def without_near_copies(docs: DataFrame, percent: int = MIN_SIMILARITY_PERCENT) -> DataFrame:
     """The rows of ``docs`` with one document per group of similar texts, columns as they were."""
-    kept = similar_groups(docs).where("kept").select("doc_id").distinct()
+    kept = similar_groups(docs, percent).where("kept").select("doc_id").distinct()
     return docs.join(kept.withColumnRenamed("doc_id", "_id"), F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi")
 
 
