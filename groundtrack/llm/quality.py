@@ -1,10 +1,9 @@
 """Quality rules: per-text statistics and lines that many documents of a host share.
 
 Lines are compared after lower-casing A-Z and reducing white space to single
-spaces. A line counts once per document, and documents that are copies of each
-other count once: a document is represented, for each of its lines, by the
-smallest hash among its other lines, which copies and near-copies share while
-unrelated documents that carry the same boilerplate do not.
+spaces. A line counts once per different text. Edited copies of one text count
+once too: they are similar as a whole and have no more lines than the copies have
+in common. Pages that add lines of their own to the same notice each count.
 """
 
 from __future__ import annotations
@@ -16,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from groundtrack.llm import tables, words
+from groundtrack.llm import near_dedup, tables, words
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
@@ -32,7 +31,10 @@ MIN_WORDS_LEFT = 0.3
 
 IS_SYMBOL = np.isin(np.arange(256), np.frombuffer(b"#*$%&|<>", np.uint8))
 
-LINES = "array<struct<line: bigint, words: int, others: bigint>>"
+# Lines in at least this share of a group of similar texts are common to the group.
+COMMON_SHARE = 0.25
+
+LINES = "array<struct<line: bigint, words: int>>"
 STATS_SCHEMA = (
     "doc_id long, source string, text_key long, n_words long, word_chars long, n_symbols long,"
     f" n_dup_lines long, n_repeat_words long, lines {LINES}"
@@ -74,21 +76,11 @@ def _later_repeats(keys: np.ndarray, rows: np.ndarray) -> np.ndarray:
 
 
 def _line_column(lines: _Lines, texts: int) -> pa.Array:
-    """Each text's distinct lines with the smallest hash among its other lines."""
+    """Each text's distinct lines."""
     keep = ~_later_repeats(lines.hashes, lines.rows)
-    rows, hashes, counts = lines.rows[keep], lines.hashes[keep], lines.words[keep]
-    order = np.lexsort((hashes, rows))
-    sorted_rows = rows[order]
-    first = np.searchsorted(sorted_rows, np.arange(texts + 1))
-    size = np.diff(first)
-    others = np.zeros(len(rows), dtype=np.uint64)
-    if len(rows):
-        smallest = hashes[order[np.minimum(first[:-1], len(rows) - 1)]]
-        second = hashes[order[np.minimum(first[:-1] + (size > 1), len(rows) - 1)]]
-        others = np.where(hashes == smallest[rows], second[rows], smallest[rows])
+    first = np.searchsorted(lines.rows[keep], np.arange(texts + 1))
     entries = pa.StructArray.from_arrays(
-        [pa.array(hashes.view(np.int64)), pa.array(counts.astype(np.int32)), pa.array(others.view(np.int64))],
-        names=["line", "words", "others"],
+        [pa.array(lines.hashes[keep].view(np.int64)), pa.array(lines.words[keep].astype(np.int32))], names=["line", "words"]
     )
     return pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), entries)
 
@@ -123,16 +115,15 @@ def measured(docs: DataFrame) -> DataFrame:
     return tables.stage(rows.mapInArrow(_measure, STATS_SCHEMA), "measured-documents")
 
 
-def frequent_lines(
-    stats: DataFrame, max_documents: int = MAX_DOCUMENTS_PER_LINE, max_share: float = MAX_SHARE_PER_LINE
-) -> DataFrame:
-    """``source`` and ``line`` of the lines above the limits, from ``measured`` documents."""
-    hosts = stats.groupBy("source").agg((F.count("*") * max_share).alias("allowed"))
+def _carriers(stats: DataFrame) -> DataFrame:
+    """Each line of a source with the different texts that carry it."""
+    return stats.select("source", "text_key", F.inline("lines")).select("source", "line", "text_key").distinct()
+
+
+def _above_limits(carriers: DataFrame, stats: DataFrame, max_documents: int, max_share: float) -> DataFrame:
+    hosts = stats.select("source", "text_key").distinct().groupBy("source").agg((F.count("*") * max_share).alias("allowed"))
     return (
-        stats.select("source", F.inline("lines"))
-        .groupBy("source", "line", "others")
-        .agg(F.lit(1).alias("one"))
-        .groupBy("source", "line")
+        carriers.groupBy("source", "line")
         .agg(F.count("*").alias("documents"))
         .where(F.col("documents") > max_documents)
         .alias("l")
@@ -142,6 +133,50 @@ def frequent_lines(
     )
 
 
+def frequent_lines(
+    stats: DataFrame, max_documents: int = MAX_DOCUMENTS_PER_LINE, max_share: float = MAX_SHARE_PER_LINE
+) -> DataFrame:
+    """``source`` and ``line`` of the lines that more different texts carry than the limits allow."""
+    return _above_limits(_carriers(stats), stats, max_documents, max_share)
+
+
+def edited_copies(texts: DataFrame, stats: DataFrame) -> DataFrame:
+    """``text_key`` and ``copy_of`` of the ``texts`` (``doc_id`` is the text key) that are edited copies."""
+    groups = near_dedup.similar_groups(texts).select(F.col("doc_id").alias("text_key"), F.col("component_id").alias("copy_of"))
+    sizes = groups.groupBy("copy_of").agg(F.count("*").alias("texts")).where("texts > 1")
+    groups = tables.stage(groups.join(sizes, "copy_of"), "similar-texts")
+    lines = stats.select("text_key", "lines").join(groups, "text_key").groupBy("text_key", "copy_of", "texts").agg(
+        F.first("lines").alias("lines")
+    )
+    common = (
+        lines.select("copy_of", "texts", F.inline("lines"))
+        .groupBy("copy_of", "texts", "line")
+        .agg(F.count("*").alias("holders"))
+        .where(F.col("holders") >= F.greatest(F.lit(2), F.col("texts") * COMMON_SHARE))
+        .groupBy("copy_of")
+        .agg(F.count("*").alias("common"))
+    )
+    return lines.join(common, "copy_of").where(F.size("lines") <= F.col("common")).select("text_key", "copy_of")
+
+
+def boilerplate_lines(
+    docs: DataFrame, stats: DataFrame, max_documents: int = MAX_DOCUMENTS_PER_LINE, max_share: float = MAX_SHARE_PER_LINE
+) -> DataFrame:
+    """The frequent lines of ``docs`` that stay above the limits when edited copies of a text count once."""
+    frequent = tables.stage(frequent_lines(stats, max_documents, max_share), "frequent-lines")
+    same = (F.col("c.line") == F.col("f.line")) & F.col("c.source").eqNullSafe(F.col("f.source"))
+    carriers = _carriers(stats).alias("c").join(frequent.alias("f"), same, "left_semi")
+    carriers = tables.stage(carriers, "line-carriers")
+    texts = docs.select(F.xxhash64("text").alias("doc_id"), "text").join(
+        carriers.select(F.col("text_key").alias("doc_id")).distinct(), "doc_id", "left_semi"
+    )
+    texts = tables.stage(texts.groupBy("doc_id").agg(F.first("text").alias("text")), "carrier-texts")
+    counted = carriers.join(edited_copies(texts, stats), "text_key", "left").select(
+        "source", "line", F.coalesce("copy_of", "text_key").alias("text_key")
+    )
+    return _above_limits(counted.distinct(), stats, max_documents, max_share)
+
+
 def judged(stats: DataFrame, frequent: DataFrame, min_words_left: float = MIN_WORDS_LEFT) -> DataFrame:
     """Add the verdict to ``measured`` documents.
 
@@ -150,7 +185,6 @@ def judged(stats: DataFrame, frequent: DataFrame, min_words_left: float = MIN_WO
     """
     found = (
         stats.select("source", "text_key", F.inline("lines"))
-        .drop("others")
         .alias("d")
         .join(frequent.alias("f"), (F.col("d.line") == F.col("f.line")) & F.col("d.source").eqNullSafe(F.col("f.source")))
         .groupBy("d.source", "text_key")
@@ -185,7 +219,7 @@ def judge(docs: DataFrame) -> DataFrame:
     equal verdicts; other columns are ignored.
     """
     stats = measured(docs)
-    return judged(stats, frequent_lines(stats)).drop("source", "text_key", "boilerplate")
+    return judged(stats, boilerplate_lines(docs, stats)).drop("source", "text_key", "boilerplate")
 
 
 def _strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -211,7 +245,7 @@ def clean_documents(docs: DataFrame) -> DataFrame:
     ``n_chars``, where there is one, follows the new text.
     """
     stats = measured(docs)
-    verdicts = judged(stats, frequent_lines(stats)).where("kept")
+    verdicts = judged(stats, boilerplate_lines(docs, stats)).where("kept")
     verdicts = verdicts.groupBy(F.struct("doc_id", "source", "text_key").alias("_row")).agg(
         F.first("boilerplate").alias("_boilerplate")
     )
