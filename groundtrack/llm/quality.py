@@ -21,9 +21,9 @@ MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 REPEAT_WINDOW = 3
 
-# A line is boilerplate when more than this many documents of one host, and
-# more than this share of the host's documents, carry it.
-MAX_DOCUMENTS_PER_LINE = 100
+# A line is boilerplate when more than this share of a host's documents carry it.
+# Up to the small number of documents, a line may be shared by chance on any host.
+MAX_DOCUMENTS_PER_LINE = 5
 MAX_SHARE_PER_LINE = 0.005
 
 # A document is depleted when removing boilerplate leaves less than this share of its words.
