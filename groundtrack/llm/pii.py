@@ -20,7 +20,14 @@ from groundtrack.llm import tables, words
 EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}")
 ADDRESS = re.compile(r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d.]*\d)")
 CARD = re.compile(r"(?<!\d)\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?!\d)")
-PHONE = re.compile(r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?)\d{3}[ .-]?\d{3,4}(?!\d)|(?<!\w)\+\d{1,3}(?:[ .-]?\d{2,4}){3,4}(?!\d)")
+PHONE = re.compile(
+    r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?)\d{3}[ .-]?\d{3,4}(?!\d)"
+    r"|(?<!\w)\+\d{1,3}(?:[ .-]?\d{2,4}){3,4}(?!\d)"
+    # National numbers: 555-123-4567, 1-555-123-4567, 030 1234567 and 01 23 45 67 89.
+    r"|(?<![\w+])(?<!\d[.-])(?:(?:1[ .-])?\d{3}[ .-]\d{3}[ .-]\d{4}|0\d{2,4}[ ./-]\d{3,5}[ -]?\d{3,5}|0\d(?:[ .-]\d\d){4})(?![.-]?\d)"
+)
+# One pass over all kinds, so that no surrogate is taken for a number of another kind.
+NUMBERS = re.compile(rf"(?=[\d(+])(?:(?P<card>{CARD.pattern})|(?P<phone>{PHONE.pattern})|(?P<address>{ADDRESS.pattern}))")
 
 # Forms of address before a name, by the gender they tell.
 TITLES = {
@@ -40,7 +47,8 @@ PERSON = re.compile(
     rf"(?<!\w)(?:(?:{'|'.join(t for ts in TITLES.values() for t in ts)}|Dr)\.?\x20{NAME}(?:\x20{NAME})?|(?:{'|'.join(KNOWN)})\x20{NAME})(?!\w)"
 )
 
-ANNOUNCES_NAME = {t + dot for ts in [*TITLES.values(), ["Dr"]] for t in ts for dot in ("", ".")} | set(KNOWN)
+# Every match of PERSON starts with one of these.
+ANNOUNCES_NAME = [*(t for ts in TITLES.values() for t in ts), "Dr", *KNOWN]
 
 # Letters that may take each other's place, so that names stay readable.
 LETTER_CLASSES = ["aeiou", "bcdfghjklmnpqrstvwxyz", "аеиоу", "бвгджзклмнпрст", "αειου", "βγδζθκλμνπρστ", "0123456789"]
@@ -111,8 +119,8 @@ class Surrogates:
         return re.sub(r"\d", lambda _: next(new), text)
 
     def phone(self, text: str) -> str:
-        """The country code stays."""
-        code = re.match(r"\+\d{1,3}(?=[ .(-])|", text)[0]
+        """The country code stays, and so does the 0 or 1 dialled before an area code."""
+        code = re.match(r"\+\d{1,3}(?=[ .(-])|1(?=[ .-])|0(?!\d\d[ .-]\d{3}[ .-]\d{4}$)|", text)[0]
         return code + self.characters(f"phone {code}", text[len(code) :])
 
     def name(self, word: str) -> str:
@@ -155,7 +163,7 @@ def replace_entities(text: str, surrogates: Surrogates) -> tuple[str, int]:
         return new
 
     people = set()
-    if not ANNOUNCES_NAME.isdisjoint(text.split()):
+    if any(start in text for start in ANNOUNCES_NAME):
         people = {w for m in PERSON.finditer(text) for w in re.findall(NAME, m[0])}
     people -= {title for titles in TITLES.values() for title in titles} | {"Dr"}
     if people:
@@ -163,9 +171,11 @@ def replace_entities(text: str, surrogates: Surrogates) -> tuple[str, int]:
         text = alone.sub(swap(surrogates.name), text)
     if "@" in text:
         text = EMAIL.sub(swap(surrogates.email), text)
-    for pattern, make in ((CARD, surrogates.card), (PHONE, surrogates.phone), (ADDRESS, surrogates.address)):
-        text = pattern.sub(swap(make), text)
-    return text, count
+
+    def number(match: re.Match) -> str:
+        return swap(getattr(surrogates, match.lastgroup))(match)
+
+    return NUMBERS.sub(number, text), count
 
 
 def _replace(key: bytes):
