@@ -1,8 +1,9 @@
 """Secret scan: fixed patterns, and character models for secrets without a telling context.
 
-Two first-order Markov models over characters are trained from labelled
-strings: one on random strings, one on ordinary identifiers. A long token whose
-log-likelihood ratio per character favours the random model is a secret.
+Two first-order Markov models over characters are trained: one on random
+strings, one on the ordinary names of all texts and on seeded dated names and
+paths, of which some texts have few. A long token whose log-likelihood ratio per
+character favours the random model is a secret.
 """
 
 from __future__ import annotations
@@ -37,9 +38,20 @@ MIN_RATIO = 0.5
 # Weight of a character's overall share against the pairs seen.
 PRIOR_PAIRS = 5.0
 
-SAMPLED_DOCUMENTS = 2_000
 SAMPLED_STRINGS = 20_000
 
+# Letters with a short number after them, and numbers, joined by separators: no random string for long.
+PART = r"(?:[A-Za-z]++\d{0,4}+|\d{1,8}+)"
+ORDINARY = rf"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z0-9+/_=-]{{4}})[+/_=-]*+{PART}(?:[+/_=-]++{PART})*+[+/_=-]*+(?![A-Za-z0-9])"
+
+PATH_WORDS = (
+    "usr local lib share home data backup report weekly daily log site packages python node modules release version"
+    " Users Documents images archive station export config build test main index UTF ISO"
+).split()
+
+# Weight of the seeded names against the names of the texts.
+SEEDED_SHARE = 0.1
+
 
 def random_strings(spark: SparkSession, count: int = SAMPLED_STRINGS) -> DataFrame:
     """Seeded random strings in hexadecimal, Base64 and alphanumeric writing, as ``token``."""
@@ -49,29 +61,46 @@ def random_strings(spark: SparkSession, count: int = SAMPLED_STRINGS) -> DataFra
     return spark.range(count).select(F.element_at(F.array(*writings), (F.col("id") % len(writings) + 1).cast("int")).alias("token"))
 
 
-def ordinary_identifiers(docs: DataFrame, documents: int = SAMPLED_DOCUMENTS) -> DataFrame:
-    """Words of letters from about ``documents`` texts, chosen by a hash of their id, as ``token``."""
-    share = min(1.0, documents / max(docs.count(), 1))
-    chosen = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < F.lit(share * 1_000_000))
-    words = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(r"[A-Za-z_-]{4,}"), 0)
-    return chosen.select(F.explode(words).alias("token"))
+def dated_names_and_paths(spark: SparkSession, count: int = SAMPLED_STRINGS) -> DataFrame:
+    """Seeded names with dates, numbers and folders, as ``token``."""
+    draw = lambda place, size: F.pmod(F.xxhash64("id", F.lit(place)), F.lit(size)).cast("int")
+    word = lambda place: F.element_at(F.array(*map(F.lit, PATH_WORDS)), draw(place, len(PATH_WORDS)) + 1)
+    date = [draw(10, 60) + 1980, draw(11, 12) + 1, draw(12, 28) + 1]
+    writings = [
+        F.format_string("%s-%d-%02d-%02d-%s", word(0), *date, word(1)),
+        F.format_string("%s_%d%02d%02d_%s", word(0), *date, word(1)),
+        F.format_string("/%s/%s/%s%d/%s-%s", word(0), word(1), word(2), draw(13, 100), word(3), word(4)),
+        F.format_string("%s=%d/%s+%s-%d", word(0), draw(14, 10_000), word(1), word(2), draw(15, 100)),
+    ]
+    return spark.range(count).select(F.element_at(F.array(*writings), (F.col("id") % len(writings) + 1).cast("int")).alias("token"))
+
+
+def ordinary_identifiers(docs: DataFrame) -> DataFrame:
+    """Words, identifiers, paths and dated names of all texts, as ``token``."""
+    return docs.select(F.explode(F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(ORDINARY), F.lit(0))).alias("token"))
 
 
 def train(samples: DataFrame) -> list[float]:
     """Log-likelihood ratio of each character pair, from ``samples`` (``token``, ``is_random``).
 
-    Pairs are counted on Spark; the model has one number per pair of places in
-    the alphabet. A character followed by few others leans on how
-    common the next character is in its class. Null tokens count for nothing.
+    Pairs are counted on Spark, once per different token; the model has one
+    number per pair of places in the alphabet. A character followed by few
+    others leans on how common the next character is in its class. Null tokens
+    count for nothing.
     """
-    pairs = samples.select(
-        "is_random", F.expr(f"transform(sequence(1, greatest(length(token) - 1, 1)), i -> {_pair_code('token')})").alias("pairs")
-    ).where("length(token) > 1")
-    counts = [[[0.0] * WIDTH for _ in range(WIDTH)] for _ in range(2)]
-    for row in pairs.select("is_random", F.explode("pairs").alias("pair")).groupBy("is_random", "pair").count().collect():
-        counts[row["is_random"]][row["pair"] // WIDTH][row["pair"] % WIDTH] += row["count"]
-    ordinary, random = map(_log_shares, counts)
-    return [r - o for r, o in zip(random, ordinary)]
+    seeded = dated_names_and_paths(samples.sparkSession).withColumn("is_random", F.lit(2))
+    tokens = samples.select("token", "is_random").unionByName(seeded).where("length(token) > 1")
+    pairs = tokens.groupBy("is_random", "token").agg(F.count("*").alias("times")).select(
+        "is_random", "times", F.explode(F.expr(f"transform(sequence(1, length(token) - 1), i -> {_pair_code('token')})")).alias("pair")
+    )
+    counts = [[[0.0] * WIDTH for _ in range(WIDTH)] for _ in range(3)]
+    for row in pairs.groupBy("is_random", "pair").agg(F.sum("times").alias("times")).collect():
+        counts[row["is_random"]][row["pair"] // WIDTH][row["pair"] % WIDTH] += row["times"]
+    ordinary, random, names = counts
+    found, made = (sum(map(sum, table)) for table in (ordinary, names))
+    scale = SEEDED_SHARE * max(found, made) / made
+    ordinary = [[n + scale * m for n, m in zip(*rows)] for rows in zip(ordinary, names)]
+    return [r - o for r, o in zip(_log_shares(random), _log_shares(ordinary))]
 
 
 def _log_shares(counts: list[list[float]]) -> list[float]:
