@@ -79,16 +79,17 @@ class Sequence:
 class Block:
     """The words of some texts: byte ranges, hashes, and the words of each text.
 
-    ``first[i]:first[i + 1]`` are the words of text ``i``.
+    ``first[i]:first[i + 1]`` are the words of text ``i``. ``separators`` marks
+    the bytes that are not part of a word.
     """
 
-    def __init__(self, texts: pa.Array, lower: bool = False):
+    def __init__(self, texts: pa.Array, lower: bool = False, separators: np.ndarray = IS_SPACE):
         texts = texts.cast(pa.large_binary()).fill_null(b"")
         offsets = np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset : texts.offset + len(texts) + 1]
         raw = texts.buffers()[2]
         self.data = np.frombuffer(raw, dtype=np.uint8)[offsets[0] : offsets[-1]] if raw else np.zeros(0, np.uint8)
         self.offsets = offsets - offsets[0]
-        word = ~IS_SPACE[self.data]
+        word = ~separators[self.data]
         opens, closes = word.copy(), word.copy()
         opens[1:] &= ~word[:-1]
         closes[:-1] &= ~word[1:]
@@ -121,8 +122,10 @@ def sum_by_text(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.diff(sums[offsets])
 
 
-def blocks(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut Arrow batches so that each part holds about a megabyte of text.
+def blocks(
+    batches: Iterator[pa.RecordBatch], column: str = "text", size: int = BLOCK_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """Cut Arrow batches so that each part holds about ``size`` bytes of text.
 
     A text is never cut; one longer than that makes a part of its own.
     """
@@ -130,7 +133,7 @@ def blocks(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[
         lengths = pa.compute.fill_null(pa.compute.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False)
         total, start = 0, 0
         for i, n in enumerate(lengths.tolist()):
-            if total and total + n > BLOCK_BYTES:
+            if total and total + n > size:
                 yield batch.slice(start, i - start)
                 total, start = 0, i
             total += n
