@@ -24,31 +24,62 @@ SAMPLED_DOCUMENTS = 4_000
 
 FEATURES = 1 << 18
 AFFIX_LENGTHS = (3, 4, 5, 6, 7)
-MAX_VOTERS = 400
 MIN_SUPPORT = 5
 MIN_PRECISION = 0.7
 ROUNDS = 20
 
+# The classifier uses features whose share of likely toxic texts lies this many standard errors from the average.
+MIN_DEVIATION = 3.0
+
 # How much a voter's record on labelled rows counts against the agreement of other voters.
 PRECISION_WEIGHT = 4.0
 
 
+def _letters(block: words.Block) -> np.ndarray:
+    return block.is_word & (((block.data | 32) - 97 < 26) | (block.data >= 128))
+
+
+def _word_ends(block: words.Block, letters: np.ndarray) -> np.ndarray:
+    """Where each word ends without the punctuation after it; words without letters stay whole."""
+    last = np.maximum.accumulate(np.where(letters, np.arange(1, len(letters) + 1), 0))
+    ends = last[block.ends - 1] if len(last) else block.ends
+    return np.where(ends > block.starts, ends, block.ends)
+
+
+def _patterns(block: words.Block, letters: np.ndarray, ends: np.ndarray) -> Iterator[np.ndarray]:
+    """For each writing pattern, which words show it: capitals, repeated marks, masked and spaced-out letters."""
+
+    def within(marks: np.ndarray) -> np.ndarray:
+        sums = np.concatenate([[0], np.cumsum(marks)])
+        return sums[ends] - sums[block.starts]
+
+    size = ends - block.starts
+    yield (within((block.data >= 65) & (block.data <= 90)) == size) & (size > 2)
+    exclaims = np.concatenate([[0], np.cumsum(np.isin(block.data, (ord("!"), ord("?"))))])
+    yield exclaims[block.ends] - exclaims[block.starts] > 1
+    yield (within(np.isin(block.data, (ord("*"), ord("@"), ord("$"), ord("#")))) > 0) & letters[block.starts]
+    single = (block.ends - block.starts == 1) & letters[block.starts]
+    run = single.copy()
+    run[1:] &= single[:-1]
+    run[2:] &= single[:-2]
+    run[:2] = False
+    yield run
+
+
 def features(block: words.Block) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct (text, feature) pairs: whole words, beginnings of words, and writing patterns."""
-    letters = block.is_word & (((block.data | 32) - 97 < 26) | (block.data >= 128))
-    counts = np.concatenate([[0], np.cumsum(letters)])
-    ends = block.ends
-    while True:  # leave out punctuation after a word
-        punctuated = (ends > block.starts + 1) & (counts[ends] == counts[ends - 1])
-        if not punctuated.any():
-            break
-        ends = ends - punctuated
+    """Distinct (text, feature) pairs: whole words, beginnings and ends of words, and writing patterns."""
+    letters = _letters(block)
+    ends = _word_ends(block, letters)
     rows = block.rows()
     found = [(rows, words.mix(block.bytes.hashes(block.starts, ends)))]
     for length in AFFIX_LENGTHS:
         long = ends - block.starts > length
         begins = block.bytes.hashes(block.starts[long], block.starts[long] + length)
+        finishes = block.bytes.hashes(ends[long] - length, ends[long])
         found.append((rows[long], words.mix(begins + np.uint64(length))))
+        found.append((rows[long], words.mix(finishes + np.uint64(length + 100))))
+    for number, shown in enumerate(_patterns(block, letters, ends)):
+        found.append((rows[shown], words.mix(np.full(shown.sum(), number + 1, dtype=np.uint64))))
     keys = np.concatenate([rows.astype(np.uint64) << np.uint64(18) | hashes >> np.uint64(46) for rows, hashes in found])
     keys = np.unique(keys)
     return (keys >> np.uint64(18)).astype(np.int64), (keys & np.uint64(FEATURES - 1)).astype(np.int64)
@@ -60,9 +91,11 @@ class Classifier:
     def __init__(self, weights: np.ndarray, bias: float):
         self.weights, self.bias = weights, bias
 
+    def margins(self, rows: np.ndarray, columns: np.ndarray, texts: int) -> np.ndarray:
+        return np.bincount(rows, self.weights[columns], minlength=texts) + self.bias
+
     def scores(self, rows: np.ndarray, columns: np.ndarray, texts: int) -> np.ndarray:
-        margin = np.bincount(rows, self.weights[columns], minlength=texts) + self.bias
-        return 1 / (1 + np.exp(-np.clip(margin, -30, 30)))
+        return 1 / (1 + np.exp(-np.clip(self.margins(rows, columns, texts), -30, 30)))
 
 
 def choose_voters(rows: np.ndarray, columns: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -72,7 +105,6 @@ def choose_voters(rows: np.ndarray, columns: np.ndarray, toxic: np.ndarray) -> t
     base = (toxic.sum() + 1) / (len(toxic) + 2)
     precision = (hits + base) / (all_hits + 1)
     good = np.flatnonzero((hits >= MIN_SUPPORT) & (precision >= MIN_PRECISION))
-    good = good[np.argsort(-hits[good] * precision[good], kind="stable")][:MAX_VOTERS]
     return good, precision[good]
 
 
@@ -92,10 +124,12 @@ def label_model(votes: np.ndarray, precision: np.ndarray, prior: float) -> np.nd
     votes = votes.astype(np.float64)
     fired = votes.sum(axis=0)
     centred = votes - votes.mean(axis=0)
-    spread = np.sqrt((centred**2).sum(axis=0)) + 1e-9
-    correlation = (centred.T @ centred) / np.outer(spread, spread)
-    np.fill_diagonal(correlation, 1)
-    share = 1 / np.where(correlation > 0.2, correlation, 0).sum(axis=1)
+    centred /= np.sqrt((centred**2).sum(axis=0)) + 1e-9
+    alike = np.zeros(votes.shape[1])
+    for start in range(0, votes.shape[1], 256):  # a slice of the correlation matrix at a time
+        correlation = centred.T @ centred[:, start : start + 256]
+        alike += np.where(correlation > 0.2, correlation, 0).sum(axis=1)
+    share = 1 / np.maximum(alike, 1)
     silent = _logit(np.float64(prior)) - 1
     accuracy = precision
     for _ in range(ROUNDS):
@@ -121,6 +155,33 @@ def fit_classifier(rows: np.ndarray, columns: np.ndarray, target: np.ndarray, pe
     return model
 
 
+def calibrate(model: Classifier, margins: np.ndarray, toxic: np.ndarray) -> Classifier:
+    """Scale and shift the model so that its scores are the shares of toxic texts on labelled rows.
+
+    Newton steps of a logistic regression on the margin, with labels drawn in a
+    little (Platt's targets) so that separable rows keep finite scores.
+    """
+    positive, negative = toxic.sum(), len(toxic) - toxic.sum()
+    target = np.where(toxic > 0, (positive + 1) / (positive + 2), 1 / (negative + 2))
+    inputs = np.stack([margins, np.ones(len(margins))])
+    scale = np.array([1.0, 0.0])
+    for _ in range(ROUNDS):
+        share = 1 / (1 + np.exp(-np.clip(scale @ inputs, -30, 30)))
+        slope = inputs * (share * (1 - share)) @ inputs.T + 1e-3 * np.eye(2)
+        scale = scale - np.linalg.solve(slope, inputs @ (share - target) + 1e-3 * (scale - [1, 0]))
+    if not np.isfinite(scale).all() or scale[0] <= 0:
+        return model
+    return Classifier(model.weights * scale[0], model.bias * scale[0] + scale[1])
+
+
+def telling(rows: np.ndarray, columns: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """Which features are seen often enough and say something about the target."""
+    seen = np.bincount(columns, minlength=FEATURES)
+    mean = target.mean()
+    excess = np.bincount(columns, target[rows] - mean, minlength=FEATURES)
+    return (seen >= MIN_SUPPORT) & (np.abs(excess) > MIN_DEVIATION * np.sqrt(seen * mean * (1 - mean)))
+
+
 def learn(texts: list[str | None], toxic: np.ndarray) -> Classifier:
     """Voters, label model and classifier from labelled texts.
 
@@ -142,9 +203,10 @@ def learn(texts: list[str | None], toxic: np.ndarray) -> Classifier:
     votes = np.zeros((len(texts), len(voters)), dtype=bool)
     used = place[columns] >= 0
     votes[rows[used], place[columns[used]]] = True
-    common = (np.bincount(columns, minlength=FEATURES) >= MIN_SUPPORT)[columns]
-    rows, columns = rows[common], columns[common]
-    return fit_classifier(rows, columns, label_model(votes, precision, float(toxic.mean())))
+    target = label_model(votes, precision, float(toxic.mean()))
+    useful = telling(rows, columns, target)[columns]
+    model = fit_classifier(rows[useful], columns[useful], target)
+    return calibrate(model, model.margins(rows, columns, len(texts)), toxic)
 
 
 def _score(model: Classifier):
