@@ -1,13 +1,16 @@
 """Phrases whose words occur together more often than apart.
 
 Every word of a piece opens one window of the longest length, padded at the
-piece's end. Only these windows are counted. A ROLLUP over their words then
-sums all windows that begin alike, and so gives the count of every shorter run
-without listing it.
+piece's end. Only these windows are counted, first within each task. A ROLLUP
+over their words then sums all windows that begin alike, and so gives the count
+of every shorter run without listing it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,8 +29,15 @@ LONGER_SHARE_PERCENT = 50
 PER_LANG = 2_000
 
 
+# Windows a task gathers before it counts them.
+GATHERED_ROWS = 1_000_000
+
+
 def _windows(docs: DataFrame, longest: int) -> DataFrame:
-    """``lang`` and ``w1`` to ``w<longest>`` of the window at each word; places past the piece's end are empty."""
+    """The window at each word: ``lang``, ``head`` (all words but the last, joined by spaces) and ``last``.
+
+    A window that reaches past its piece's end has fewer words and an empty ``last``.
+    """
     lowered = F.translate(F.coalesce("text", F.lit("")), CAPITALS, CAPITALS.lower())
     marked = F.concat(F.regexp_replace(lowered, PIECE_ENDS, f" {END} "), F.lit(f" {END}"))
     words = F.array_remove(F.split(marked, "[ \t]+"), "")
@@ -35,25 +45,58 @@ def _windows(docs: DataFrame, longest: int) -> DataFrame:
     columns = [F.slice("words", i + 1, F.greatest(F.size("words") - i, F.lit(0))) for i in range(longest)]
     leads = docs.select(lang, words.alias("words")).select("lang", F.inline(F.arrays_zip(*columns)))
     leads = leads.toDF("lang", *[f"w{i + 1}" for i in range(longest)]).where(F.col("w1") != END)
-    inside = F.lit(True)
-    kept = [F.col("w1")]
+    inside, kept = F.lit(True), [F.col("w1")]
     for i in range(2, longest + 1):
         inside = inside & F.coalesce(F.col(f"w{i}") != END, F.lit(False))
-        kept.append(F.when(inside, F.col(f"w{i}")).otherwise("").alias(f"w{i}"))
-    return leads.select("lang", *kept)
+        kept.append(F.when(inside, F.col(f"w{i}")))
+    return leads.select("lang", F.concat_ws(" ", *kept[:-1]).alias("head"), F.coalesce(kept[-1], F.lit("")).alias("last"))
+
 
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Count equal windows of one task, a bounded number of rows at a time."""
+    held: list[pa.RecordBatch] = []
 
-def run_counts(docs: DataFrame, longest: int = LONGEST) -> DataFrame:
-    """How often each run of 1 to ``longest`` words occurs: ``lang``, ``words`` (an array) and ``f``.
+    def counted() -> Iterator[pa.RecordBatch]:
+        if held:
+            keys = ["lang", "head", "last"]
+            table = pa.Table.from_batches(held).group_by(keys).aggregate([([], "count_all")])
+            yield from table.select([*keys, "count_all"]).rename_columns([*keys, "f"]).to_batches(max_chunksize=50_000)
+            held.clear()
 
-    The row without words holds the language's number of words.
+    for batch in batches:
+        held.append(batch)
+        if sum(b.num_rows for b in held) > GATHERED_ROWS:
+            yield from counted()
+    yield from counted()
+
+
+def frequent_runs(docs: DataFrame, longest: int = LONGEST, min_count: int = MIN_COUNT) -> DataFrame:
+    """Runs of 1 to ``longest`` words that occur ``min_count`` times: ``lang``, ``words`` (an array) and ``f``.
+
+    The row without words holds the language's number of words, however small.
     """
+    counted = _windows(docs, longest).mapInArrow(_gathered, "lang string, head string, last string, f long")
+    # Rows with one head meet in one partition, which serves the sums of whole windows and of heads alike.
+    counted = counted.repartition("lang", "head").groupBy("lang", "head", "last").agg(F.sum("f").alias("f"))
+    counted = counted.withColumn("of_head", F.sum("f").over(Window.partitionBy("lang", "head")))
+    # A rare run is no phrase, and its first words count for shorter runs alone: leave out its last word early.
+    # A head cut short by its piece's end also begins longer heads, so its sum isn't the whole count.
+    heads = F.split("head", " ")
+    rare_head = (F.col("of_head") < min_count) & (F.size(heads) == max(longest - 1, 2))
+    words = (
+        F.when(rare_head, F.slice(heads, F.lit(1), F.size(heads) - 1))
+        .when((F.col("f") < min_count) | (F.col("last") == ""), heads)
+        .otherwise(F.array_append(heads, F.col("last")))
+    )
     places = [f"w{i + 1}" for i in range(longest)]
-    counted = _windows(docs, longest).groupBy("lang", *places).agg(F.count(F.lit(1)).alias("f"))
-    sums = counted.rollup("lang", *places).agg(F.sum("f").alias("f"), F.grouping_id().alias("level"))
-    # A summed-up place is null, a place past the piece's end is empty: such runs are counted one level up.
+    padded = counted.select("lang", "f", words.alias("words")).select(
+        "lang", "f", *[F.coalesce(F.get("words", F.lit(i)), F.lit("")).alias(p) for i, p in enumerate(places)]
+    )
+    sums = padded.rollup("lang", *places).agg(F.sum("f").alias("f"), F.grouping_id().alias("level"))
+    # A summed-up place is null, a place past the window's end is empty: such runs are counted one level up.
     complete = F.forall(F.array(*places), lambda word: F.coalesce(word != "", F.lit(True)))
-    return sums.where((F.col("level") < (1 << longest)) & complete).select(
+    total = F.col("w1").isNull()
+    return sums.where((F.col("level") < (1 << longest)) & complete & (total | (F.col("f") >= min_count))).select(
         "lang", F.array_compact(F.array(*places)).alias("words"), "f"
     )
 
@@ -111,8 +154,8 @@ def collocations(
     """
     if longest < 2:
         raise ValueError("a phrase has at least two words")
-    counts = tables.stage(run_counts(docs, longest).where((F.col("f") >= min_count) | (F.size("words") == 0)), "phrase-counts")
-    frequent = counts.where((F.size("words") > 0) & (F.col("f") >= min_count))
+    counts = tables.stage(frequent_runs(docs, longest, min_count), "phrase-counts")
+    frequent = counts.where(F.size("words") > 0)
     totals = counts.where(F.size("words") == 0).select("lang", F.col("f").alias("n"))
     scored = _scored(frequent, longest)
     if longest > 2:
