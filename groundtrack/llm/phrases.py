@@ -30,7 +30,7 @@ PER_LANG = 2_000
 
 
 # Windows a task gathers before it counts them.
-GATHERED_ROWS = 1_000_000
+GATHERED_ROWS = 2_000_000
 
 
 def _windows(docs: DataFrame, longest: int) -> DataFrame:
@@ -60,6 +60,7 @@ def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if held:
             keys = ["lang", "head", "last"]
             table = pa.Table.from_batches(held).group_by(keys).aggregate([([], "count_all")])
+            table = table.sort_by([(key, "ascending") for key in keys])  # neighbours alike compress well in the shuffle
             yield from table.select([*keys, "count_all"]).rename_columns([*keys, "f"]).to_batches(max_chunksize=50_000)
             held.clear()
 
