@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from groundtrack import contract
@@ -61,32 +61,45 @@ def first_valid_per_key(validated: DataFrame, extra: tuple[str, ...] = ()) -> Da
     )
 
 
-def _count_parts(validated: DataFrame, accepted: DataFrame, by: tuple[str, ...]) -> DataFrame:
-    lines = validated.select(
-        *by,
-        F.lit(1).alias("_received"),
-        F.col("valid").cast("int").alias("_valid_lines"),
-        (~F.col("valid")).cast("int").alias("_invalid"),
-        F.lit(0).alias("_kept"),
-    )
-    kept = accepted.select(*by, F.lit(0).alias("_received"), F.lit(0).alias("_valid_lines"), F.lit(0).alias("_invalid"), F.lit(1).alias("_kept"))
-    return lines.unionByName(kept)
+def ingestion_stats(validated: DataFrame) -> DataFrame:
+    """One row: received, valid (after dedup), invalid and duplicates; zeros on empty input.
 
+    Lines are counted per reading first. Rejected lines have no key and meet in
+    one group, which every task adds up before the shuffle.
+    """
+    counted = validated.groupBy(*KEY).agg(F.count(F.lit(1)).alias("lines"))
+    keyed = F.col("satellite_id").isNotNull()
 
-def _counts(grouped) -> list:
-    return [
-        F.coalesce(F.sum("_received"), F.lit(0)).cast("bigint").alias("received"),
-        F.coalesce(F.sum("_kept"), F.lit(0)).cast("bigint").alias("valid"),
-        F.coalesce(F.sum("_invalid"), F.lit(0)).cast("bigint").alias("invalid"),
-        F.coalesce(F.sum("_valid_lines") - F.sum("_kept"), F.lit(0)).cast("bigint").alias("duplicates"),
-    ]
+    def total(lines) -> Column:
+        return F.coalesce(F.sum(lines), F.lit(0)).cast("bigint")
 
+    return counted.agg(
+        total("lines").alias("received"),
+        F.count_if(keyed).alias("valid"),
+        total(F.when(~keyed, F.col("lines"))).alias("invalid"),
+        total(F.when(keyed, F.col("lines") - 1)).alias("duplicates"),
+    )
 
-def ingestion_stats(validated: DataFrame, accepted: DataFrame) -> DataFrame:
-    """One row: received, valid (after dedup), invalid and duplicates; zeros on empty input."""
-    return _count_parts(validated, accepted, ()).agg(*_counts(None))
 
+def file_ingestion_stats(lines: DataFrame, as_of: datetime | None = None) -> DataFrame:
+    """The same counts per landing file, with its ``station`` and physical ``lines``.
 
-def grouped_ingestion_stats(validated: DataFrame, accepted: DataFrame, by: tuple[str, ...]) -> DataFrame:
-    """The same counts per group of columns carried by both inputs (e.g. source_file)."""
-    return _count_parts(validated, accepted, by).groupBy(*by).agg(*_counts(None))
+    A reading counts as valid in the first file that holds it, by path, and as a
+    duplicate in all others. Blank lines count among ``lines`` alone.
+    """
+    checked = validate(line_scan(lines, keep_blank=True), as_of or datetime.now(timezone.utc))
+    counted = checked.groupBy("source_file", *KEY).agg(
+        F.first("station").alias("station"), F.count(F.lit(1)).alias("lines"), F.count_if(F.length("text") == 0).alias("blank")
+    )
+    keyed = F.col("satellite_id").isNotNull()
+    # Rejected lines have no key; their file keeps them from meeting in one task.
+    copies = Window.partitionBy(*KEY, F.when(~keyed, F.col("source_file"))).orderBy("source_file")
+    first = (keyed & (F.row_number().over(copies) == 1)).cast("int")
+    return counted.withColumn("first", first).groupBy("source_file").agg(
+        F.first("station").alias("station"),
+        F.sum("lines").alias("lines"),
+        F.sum(F.col("lines") - F.col("blank")).alias("received"),
+        F.sum("first").alias("valid"),
+        F.sum(F.when(keyed, F.lit(0)).otherwise(F.col("lines") - F.col("blank"))).alias("invalid"),
+        F.sum(F.when(keyed, F.col("lines") - F.col("first")).otherwise(0)).alias("duplicates"),
+    )

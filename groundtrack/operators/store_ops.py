@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from groundtrack import contract
 from groundtrack.functions.timecols import instant_literal, utc_date
+from groundtrack.sources.day_store import DayStore
+from groundtrack.sources.store import remove_own_folder, staging_path
 
 KEY = ["satellite_id", "timestamp"]
 STORED_COLUMNS = [*contract.READING_FIELDS, "loaded_at"]
@@ -19,21 +21,41 @@ def compact(stored: DataFrame) -> DataFrame:
     return stored.select(*STORED_COLUMNS).distinct()
 
 
-def merge_new_readings(stored: DataFrame, accepted: DataFrame, load_time: datetime) -> DataFrame:
-    """Insert readings whose key the store lacks; stored keys keep their stored row.
+def compact_days(store: DayStore) -> None:
+    """Drop exact repeated rows from the days that may hold some."""
+    repeated = store.repeated_days()
+    if repeated:
+        store.replace_days(compact(store.read(repeated)), repeated, distinct=True)
 
-    The result depends only on the two inputs, so rerunning the merge or
-    restarting it after a stop gives the same table.
+
+def merge_new_readings(store: DayStore, accepted: DataFrame, load_time: datetime) -> dict[date, int]:
+    """Insert readings whose key the store lacks; returns how many each day gained.
+
+    Only the days of ``accepted`` are looked up, and only days that gain
+    readings or hold exact repeats are rewritten. Stored keys keep their stored
+    row. As the result depends on the two inputs alone, a merge that runs again
+    or is restarted after a stop gives the same table.
     """
-    kept = compact(stored)
-    new = accepted.select(*contract.READING_FIELDS).join(kept.select(*KEY), KEY, "left_anti")
-    inserted = new.withColumn("loaded_at", instant_literal(load_time))
-    return kept.unionByName(inserted)
-
-
-def replace_days(stored: DataFrame, accepted: DataFrame, first_day: date, last_day: date, load_time: datetime) -> DataFrame:
-    """Rows outside [first_day, last_day] stay as they are; inside, the accepted readings replace them."""
-    in_range = utc_date("timestamp").between(F.lit(first_day), F.lit(last_day))
-    outside = stored.select(*STORED_COLUMNS).where(~in_range)
-    inside = accepted.where(in_range).select(*contract.READING_FIELDS).withColumn("loaded_at", instant_literal(load_time))
-    return outside.unionByName(inside)
+    day = utc_date("timestamp")
+    days = {r[0] for r in accepted.select(day).distinct().collect()}
+    known = store.read(days).select(*KEY)
+    new = accepted.select(*contract.READING_FIELDS).join(known, KEY, "left_anti").withColumn("loaded_at", instant_literal(load_time))
+    path = staging_path(store.spark, "merge")
+    new.write.parquet(path)
+    try:
+        new = store.spark.read.schema(new.schema).parquet(path)
+        gained = dict(new.groupBy(day.alias("day")).count().collect())
+        changed = gained.keys() | store.repeated_days()
+        if changed:
+            store.replace_days(compact(store.read(changed)).unionByName(new), changed, distinct=True)
+    finally:
+        remove_own_folder(store.spark, path)
+    return gained
+
+
+def replace_period(store: DayStore, accepted: DataFrame, first_day: date, last_day: date, load_time: datetime) -> None:
+    """Put the accepted readings of [first_day, last_day] in the place of all stored rows of these days."""
+    inside = accepted.where(utc_date("timestamp").between(F.lit(first_day), F.lit(last_day)))
+    inside = inside.select(*contract.READING_FIELDS).withColumn("loaded_at", instant_literal(load_time))
+    days = [first_day + timedelta(days=i) for i in range((last_day - first_day).days + 1)]
+    store.replace_days(inside, days, distinct=True)

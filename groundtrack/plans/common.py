@@ -8,9 +8,9 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from groundtrack import session
-from groundtrack.operators import ingest, readings
+from groundtrack.operators import ingest, readings, store_ops
 from groundtrack.sources import tables
-from groundtrack.sources.store import VersionedTable
+from groundtrack.sources.day_store import DayStore
 
 # The landing feed ends here; readings observed later are in its future.
 AS_OF = datetime(2025, 5, 1, tzinfo=timezone.utc)
@@ -34,15 +34,18 @@ def stored(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.stored_readings(spark, data_dir)
 
 
-def store_at(spark: SparkSession, data_dir: str, root: str | None) -> tuple[VersionedTable, DataFrame]:
-    """A store to change, and the rows it holds now.
+def store_at(spark: SparkSession, data_dir: str, root: str | None, compacted: bool = False) -> DayStore:
+    """The store to change; a new one in the workspace without ``root``.
 
-    Without ``root`` a new store is made in the workspace. A store without any
-    version yet starts with the stored readings of ``data_dir``.
+    A store without any version yet starts with the stored readings of
+    ``data_dir``, without exact repeated rows if ``compacted``.
     """
-    table = VersionedTable(spark, root or f"{session.workspace(spark)}/stores/{uuid.uuid4().hex}")
     session.configure(spark)
-    return table, table.read() if table.exists() else stored(spark, data_dir)
+    store = DayStore(spark, root or f"{session.workspace(spark)}/stores/{uuid.uuid4().hex}")
+    if not store.exists():
+        rows = stored(spark, data_dir)
+        store.replace(store_ops.compact(rows) if compacted else rows, distinct=compacted)
+    return store
 
 
 def distinct_readings(spark: SparkSession, data_dir: str, columns=None) -> DataFrame:

@@ -3,25 +3,40 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field
-from datetime import date, datetime, timezone
+from datetime import date, datetime, time, timezone
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from groundtrack import contract, session
-from groundtrack.functions.timecols import instant_literal
+from groundtrack.functions.timecols import instant_literal, utc_date
 from groundtrack.operators import anomalies as anomaly_ops
 from groundtrack.operators import ingest, landing_reports, series, store_ops
 from groundtrack.operators import readings as reports
 from groundtrack.plans.common import AS_OF, accepted, landing_lines, store_at, stored, valid_lines, validated
 from groundtrack.plans.stored import compact_store
 from groundtrack.sources import landing as landing_source
+from groundtrack.sources.day_store import DayStore
 from groundtrack.sources.store import VersionedTable, remove_own_folder, staging_path
 
 LOAD_TIME = datetime(2025, 5, 2, tzinfo=timezone.utc)
 
 
+@contextmanager
+def staged(df: DataFrame, by: str | None = None) -> Iterator[DataFrame]:
+    """``df`` written once to shared storage, in folders by the column ``by`` if given, and removed afterwards."""
+    path = staging_path(df.sparkSession, "readings")
+    try:
+        (df.hint("rebalance", by).write.partitionBy(by) if by else df.write).parquet(path)
+        yield df.sparkSession.read.schema(df.schema).parquet(path)
+    finally:
+        remove_own_folder(df.sparkSession, path)
+
+
 def line_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Non-blank landing lines with surrounding white space removed."""
     return landing_source.line_scan(landing_lines(spark, data_dir)).select("source_file", "line_number", "text")
@@ -46,22 +61,13 @@ def accepted_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingestion_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    checked = validated(spark, data_dir)
-    return ingest.ingestion_stats(checked, ingest.first_valid_per_key(checked))
+    """Lines received, accepted, rejected and dropped as duplicates."""
+    return ingest.ingestion_stats(validated(spark, data_dir))
 
 
 def file_ingestion_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest counts per landing file, duplicates decided across all files."""
-    lines = landing_lines(spark, data_dir)
-    checked = ingest.validated_lines(lines, AS_OF)
-    counts = ingest.grouped_ingestion_stats(checked, ingest.first_valid_per_key(checked), ("source_file",))
-    physical = lines.groupBy("source_file").agg(F.first("station").alias("station"), F.count(F.lit(1)).alias("lines"))
-    return physical.join(counts, "source_file", "left").select(
-        "source_file",
-        "station",
-        "lines",
-        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("received", "valid", "invalid", "duplicates")],
-    )
+    return ingest.file_ingestion_stats(landing_lines(spark, data_dir), AS_OF)
 
 
 def station_quality_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,13 +122,14 @@ def merge_into_store(
     load_time: datetime = LOAD_TIME,
     readings: DataFrame | None = None,
 ) -> DataFrame:
-    """Upsert accepted readings into the store as a new atomic version; returns the merged table.
+    """Upsert accepted readings into the store, all at once; returns the merged table.
 
     ``readings`` are the accepted readings of the landing lines, if already at hand.
     """
-    table, current = store_at(spark, data_dir, store_root)
-    table.replace(store_ops.merge_new_readings(current, readings or accepted(spark, data_dir), load_time))
-    return table.read()
+    store = store_at(spark, data_dir, store_root, compacted=True)
+    with staged(readings or accepted(spark, data_dir)) as new:
+        store_ops.merge_new_readings(store, new, load_time)
+    return store.read()
 
 
 def replace_period(
@@ -135,9 +142,9 @@ def replace_period(
     readings: DataFrame | None = None,
 ) -> DataFrame:
     """Replace the store's rows of [first_day, last_day] by the accepted readings of those days."""
-    table, current = store_at(spark, data_dir, store_root)
-    table.replace(store_ops.replace_days(current, readings or accepted(spark, data_dir), first_day, last_day, load_time))
-    return table.read()
+    store = store_at(spark, data_dir, store_root)
+    store_ops.replace_period(store, readings or accepted(spark, data_dir), first_day, last_day, load_time)
+    return store.read()
 
 
 def store_update_cycle(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
@@ -146,19 +153,40 @@ def store_update_cycle(spark: SparkSession, data_dir: str, store_root: str | Non
     Each step works on the version the one before wrote; if a step fails, that
     version stays readable. The result's ``store_rows`` is the store's row count.
     """
-    root = store_at(spark, data_dir, store_root)[0].root
-    stage = staging_path(spark, "accepted")
-    accepted(spark, data_dir).write.parquet(stage)
-    readings = spark.read.parquet(stage)
-    replace_period(spark, data_dir, store_root=root, readings=readings)
-    compact_store(spark, data_dir, root)
-    merged = merge_into_store(spark, data_dir, root, readings=readings)
-    remove_own_folder(spark, stage)
+    root = store_at(spark, data_dir, store_root).root
+    with staged(accepted(spark, data_dir)) as readings:
+        replace_period(spark, data_dir, store_root=root, readings=readings)
+        compact_store(spark, data_dir, root)
+        merged = merge_into_store(spark, data_dir, root, readings=readings)
     result = reports.fleet_summary(merged)
     result.store_rows = merged.count()
     return result
 
 
+def daily_loads(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+    """Load the landing feed one receive day at a time; per load and observation day, what it added.
+
+    Each load extends the store that the one before left and shows at once. The
+    lines are checked once, before the first load. Loading a day again adds nothing.
+    """
+    store = store_at(spark, data_dir, store_root, compacted=True)
+    load_date = F.to_date(F.split_part("source_file", F.lit("/"), F.lit(2))).alias("load_date")
+    passed = valid_lines(spark, data_dir).select(*ingest.ACCEPTED_COLUMNS, F.lit(True).alias("valid"), load_date)
+    report = []
+    with staged(passed, by="load_date") as lines:
+        loads = lines.groupBy("load_date", utc_date("timestamp").alias("day")).count().orderBy("load_date", "day").collect()
+        for loaded, rows in groupby(loads, key=lambda r: r.load_date):
+            readings = ingest.first_valid_per_key(lines.where(F.col("load_date") == F.lit(loaded)))
+            added = store_ops.merge_new_readings(store, readings, datetime.combine(loaded, time(), timezone.utc))
+            held = store.days()
+            for row in rows:
+                new = added.get(row.day, 0)
+                report.append((loaded, row.day, row["count"], new, row["count"] - new, held[row.day]["rows"]))
+    return spark.createDataFrame(
+        report, "load_date date, observation_day date, valid_lines long, added long, repeated long, day_total long"
+    )
+
+
 def lost_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings that only ever arrived as rejected lines, to be requested again."""
     checked = validated(spark, data_dir, name_rejects=True)
@@ -224,7 +252,7 @@ class IngestFailed(RuntimeError):
 def run_ingest(
     spark: SparkSession,
     lines: DataFrame,
-    store: VersionedTable,
+    store: VersionedTable | DayStore,
     quarantine_table: VersionedTable,
     as_of: datetime | None = None,
 ) -> IngestReport:
@@ -249,19 +277,19 @@ def _ingest_from_stage(spark, lines, stage, store, quarantine_table, as_of) -> I
     checked = spark.read.parquet(stage)
     kept = ingest.first_valid_per_key(checked)
     if checked.where(F.col("valid")).limit(1).count() == 0:
-        row = ingest.ingestion_stats(checked, kept).first()
+        row = ingest.ingestion_stats(checked).first()
         raise IngestFailed(IngestReport(row.received, row.valid, row.invalid, row.duplicates))
     store.replace(reports.enrich(kept).withColumn("loaded_at", instant_literal(datetime.now(timezone.utc))))
     quarantine_table.replace(ingest.quarantine(checked))
     stored_now = store.read()
-    # Only the number of kept rows enters the totals, so the stored table stands in for them.
-    row = ingest.ingestion_stats(checked, stored_now).first()
+    received, passed = checked.agg(F.count(F.lit(1)), F.count_if("valid")).first()
+    valid = stored_now.count()
     counts = reports.anomaly_counts(anomaly_ops.threshold_anomalies(stored_now)).collect()
     return IngestReport(
-        row.received,
-        row.valid,
-        row.invalid,
-        row.duplicates,
+        received,
+        valid,
+        received - passed,
+        passed - valid,
         {r.metric: int(r.anomalies) for r in counts},
         store.current_path(),
         quarantine_table.current_path(),
@@ -271,7 +299,7 @@ def _ingest_from_stage(spark, lines, stage, store, quarantine_table, as_of) -> I
 def ingest_job(spark: SparkSession, data_dir: str, workspace_dir: str | None = None) -> DataFrame:
     """Ingest all landing lines into the stored table; returns the new stored table."""
     root = workspace_dir or session.workspace(spark)
-    store = VersionedTable(spark, f"{root}/stored_readings")
+    store = DayStore(spark, f"{root}/stored_readings")
     rejects = VersionedTable(spark, f"{root}/quarantine")
     report = run_ingest(spark, landing_lines(spark, data_dir), store, rejects, AS_OF)
     result = store.read().select(*contract.READING_FIELDS, *contract.HEALTH_COLUMNS)

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from groundtrack import contract, session
 from groundtrack.functions import health
+from groundtrack.functions import sql as sql_functions
 from groundtrack.operators import anomalies as anomaly_ops
 from groundtrack.operators import readings as reports
-from groundtrack.operators import series, statistics, store_ops
+from groundtrack.operators import series, shifts, statistics, store_ops
 from groundtrack.plans.common import AS_OF, distinct_readings, store_at, stored
 from groundtrack.sources import sinks, tables
 
@@ -425,10 +426,10 @@ def store_duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compact_store(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
-    """Rewrite the store without exact repeats as a new atomic version; returns the new table."""
-    target, current = store_at(spark, data_dir, store_root)
-    target.replace(store_ops.compact(current))
-    return target.read()
+    """Rewrite the days of the store that hold exact repeated rows without them; returns the store."""
+    store = store_at(spark, data_dir, store_root, compacted=True)
+    store_ops.compact_days(store)
+    return store.read()
 
 
 MISSION_START = contract.EPOCH
@@ -539,3 +540,47 @@ def hourly_series(spark: SparkSession, data_dir: str) -> DataFrame:
 def sensor_drift(spark: SparkSession, data_dir: str, recent_from: datetime = datetime(2025, 3, 1, tzinfo=timezone.utc)) -> DataFrame:
     """How far each satellite's recent values have moved from its earlier ones, per sensor."""
     return statistics.sensor_drift(distinct_readings(spark, data_dir, statistics.DRIFT_FIELDS), recent_from)
+
+
+CHANGE_POINTS_SQL = f"""{_DISTINCT},
+v AS (UNPIVOT (SELECT satellite_id, timestamp, {", ".join(statistics.DRIFT_FIELDS)} FROM r)
+      ON {", ".join(statistics.DRIFT_FIELDS)} INTO NAME field VALUE value),
+s AS (SELECT *, row_number() OVER p AS k, sum(value) OVER p AS head, lead(timestamp) OVER p AS changed_at,
+             count(*) OVER a AS n, sum(value) OVER a AS total, stddev_pop(value) OVER a AS sd,
+             min(value) OVER a < max(value) OVER a AS varies
+      FROM v WINDOW a AS (PARTITION BY satellite_id, field), p AS (PARTITION BY satellite_id, field ORDER BY timestamp)),
+g AS (SELECT *, abs(head - k * total / n) AS gap FROM s WHERE varies AND k < n),
+m AS (SELECT *, max(gap) OVER (PARTITION BY satellite_id, field) AS most FROM g)
+SELECT satellite_id, field, n AS readings, changed_at, head / k AS mean_before, (total - head) / (n - k) AS mean_after,
+       gap / (sd * sqrt(n)) AS strength
+FROM m WHERE gap >= most * (1 - 1e-6) QUALIFY row_number() OVER (PARTITION BY satellite_id, field ORDER BY k) = 1"""
+
+
+def change_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each sensor's level shifted most, to date the start of ageing or damage."""
+    return shifts.change_points(distinct_readings(spark, data_dir, statistics.DRIFT_FIELDS))
+
+
+def joint_outliers(spark: SparkSession, data_dir: str, min_distance: float = 5.0) -> DataFrame:
+    """Readings whose sensor values are unusual together, even if each looks normal."""
+    return shifts.joint_outliers(distinct_readings(spark, data_dir, statistics.DRIFT_FIELDS), min_distance)
+
+
+HEALTH_MATRIX_STATEMENT = """
+SELECT battery_health(battery_voltage, battery_temperature) AS battery_health,
+       thermal_status(cpu_temperature) AS thermal_status,
+       signal_quality(signal_strength_db) AS signal_quality,
+       attitude_stable(attitude_error_deg) AS attitude_stable,
+       count(*) AS readings,
+       count(DISTINCT satellite_id) AS satellites,
+       count_if(is_anomalous(cpu_temperature, battery_voltage, attitude_error_deg, signal_strength_db)) AS anomalous_readings
+FROM {readings}
+GROUP BY ALL"""
+
+
+def sql_health_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings per combination of health classes, by an SQL statement that calls the named functions."""
+    fields = ["battery_voltage", "battery_temperature", "cpu_temperature", "signal_strength_db", "attitude_error_deg"]
+    readings = distinct_readings(spark, data_dir, fields)
+    sql_functions.register(spark)
+    return spark.sql(HEALTH_MATRIX_STATEMENT, readings=readings)

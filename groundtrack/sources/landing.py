@@ -25,15 +25,16 @@ def strip_text(raw: Column) -> Column:
     return F.btrim(raw, F.lit(WHITE_SPACE))
 
 
-def line_scan(lines: DataFrame) -> DataFrame:
+def line_scan(lines: DataFrame, keep_blank: bool = False) -> DataFrame:
     """Non-blank landing lines with surrounding white space removed.
 
     Input has ``source_file``, ``line_number`` and ``raw``; blank lines keep
-    their numbers but give no row. Extra input columns are carried along.
+    their numbers but give no row, or with ``keep_blank`` an empty text. Extra
+    input columns are carried along.
     """
     extra = [c for c in lines.columns if c not in ("source_file", "line_number", "raw")]
     stripped = lines.select("source_file", "line_number", strip_text(F.col("raw")).alias("text"), *extra)
-    return stripped.where(F.length("text") > 0)
+    return stripped if keep_blank else stripped.where(F.length("text") > 0)
 
 
 def read_jsonl_lines(spark: SparkSession, path: str) -> DataFrame:

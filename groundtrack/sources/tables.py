@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from groundtrack import contract
+from groundtrack.sources.day_store import DayStore
 from groundtrack.sources.store import VersionedTable, path_exists
 
 
@@ -21,13 +22,15 @@ def stored_readings(spark: SparkSession, folder: str) -> DataFrame:
     """The trusted store: the 12 reading fields and loaded_at, all rows as stored.
 
     It is ``<folder>/stored_readings.parquet`` or, where there is no such table,
-    the current version of the store at ``<folder>/stored_readings``, which
-    ingest keeps in its workspace.
+    the current version of the table at ``<folder>/stored_readings``: an export,
+    or the store that ingest keeps in its workspace.
     """
     if path_exists(spark, table_path(folder, "stored_readings")):
         df = read_table(spark, folder, "stored_readings")
     else:
-        df = VersionedTable(spark, f"{folder.rstrip('/')}/stored_readings").read()
+        root = f"{folder.rstrip('/')}/stored_readings"
+        export = VersionedTable(spark, root)
+        df = export.read() if export.exists() else DayStore(spark, root).read()
     return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in contract.STORED_SCHEMA.fields])
 
 

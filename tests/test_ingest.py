@@ -25,8 +25,7 @@ def lines_df(spark, texts, source="made-up/a.jsonl"):
 
 
 def stats(spark, df):
-    checked = ingest.validated_lines(df, AS_OF)
-    return ingest.ingestion_stats(checked, ingest.first_valid_per_key(checked)).first().asDict()
+    return ingest.ingestion_stats(ingest.validated_lines(df, AS_OF)).first().asDict()
 
 
 def test_counts_of_a_small_feed(spark):
@@ -143,3 +142,9 @@ def test_file_stats_add_up(spark, odd_dir):
     assert totals == landing.ingestion_stats(spark, odd_dir).first().asDict()
     for r in per_file.collect():
         assert r.received == r.valid + r.invalid + r.duplicates
+
+
+def test_counts_parse_the_feed_once(spark, small_dir):
+    for job in (landing.ingestion_stats, landing.file_ingestion_stats):
+        plan = job(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("Relation") == 1 and "Join" not in plan and "Union" not in plan

@@ -96,3 +96,10 @@ def test_matches_sql_statement(spark, folder, duck, name):
             assert abs(w[col] - g[col]) <= 0.0010001
         return
     assert sorted(got, key=_key) == sorted(want, key=_key)
+
+
+def test_change_points_match_sql_statement(spark, folder, duck):
+    want = sorted(duck.sql(stored.CHANGE_POINTS_SQL).fetchall())
+    got = sorted(tuple(r) for r in stored.change_points(spark, folder).collect())
+    assert [tuple(map(_norm, r[:4])) for r in got] == [tuple(map(_norm, r[:4])) for r in want]
+    assert [x for r in got for x in r[4:]] == pytest.approx([x for r in want for x in r[4:]])

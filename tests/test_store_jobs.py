@@ -1,11 +1,14 @@
 """Jobs that change a store: chained on one store, and the same when run again."""
 
+from datetime import date
+
 import pytest
 from pyspark.sql import functions as F
 
 from groundtrack import contract
 from groundtrack.operators import anomalies
 from groundtrack.plans import landing, stored
+from groundtrack.sources.day_store import DayStore
 from groundtrack.sources.store import NothingIngestedError, VersionedTable
 
 KEY = ["satellite_id", "timestamp"]
@@ -18,11 +21,13 @@ def same(a, b):
 def test_cycle_works_on_one_store_and_changes_nothing_when_repeated(spark, small_dir, tmp_path):
     root = str(tmp_path / "store")
     first = landing.store_update_cycle(spark, small_dir, root)
-    held = VersionedTable(spark, root).read()
+    store = DayStore(spark, root)
+    held, folders = store.read(), {day: entry["folder"] for day, entry in store.days().items()}
     assert first.agg(F.sum("telemetry_count")).first()[0] == first.store_rows == held.select(*KEY).distinct().count()
     again = landing.store_update_cycle(spark, small_dir, root)
-    assert len(VersionedTable(spark, root).versions()) == 6
-    assert same(VersionedTable(spark, root).read(), held)
+    moved = {day for day, entry in store.days().items() if entry["folder"] != folders[day]}
+    assert moved and all(date(2025, 3, 25) <= day <= date(2025, 4, 10) for day in moved)
+    assert same(store.read(), held)
     # Sums in another order may round an exact half of the mean the other way.
     assert same(first.drop("avg_battery_voltage"), again.drop("avg_battery_voltage"))
 
@@ -33,7 +38,7 @@ def test_merge_keeps_what_an_earlier_merge_inserted(spark, small_dir, tmp_path):
     early, late = accepted.where("source_file < 'landing/2025-04-15'"), accepted.where("source_file >= 'landing/2025-04-15'")
     landing.merge_into_store(spark, small_dir, root, readings=early)
     landing.merge_into_store(spark, small_dir, root, readings=late)
-    assert same(VersionedTable(spark, root).read(), landing.merge_into_store(spark, small_dir))
+    assert same(DayStore(spark, root).read(), landing.merge_into_store(spark, small_dir))
 
 
 def test_reports_read_the_store_that_ingest_keeps(spark, small_dir, tmp_path):
@@ -99,3 +104,41 @@ def test_jsonl_folder_is_ingested_by_path(spark, tmp_path):
     assert stored.store_status(spark, str(tmp_path / "out")).first()[0] == 3
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
         landing.ingest_jsonl_path(spark, str(tmp_path / "missing"), str(tmp_path / "out"))
+
+
+def test_a_change_shows_at_once_or_not_at_all(spark, small_dir, tmp_path, monkeypatch):
+    root = str(tmp_path / "store")
+    before = landing.replace_period(spark, small_dir, store_root=root)
+    store = DayStore(spark, root)
+    versions, rows = store.versions(), before.count()
+
+    def stop(*_):
+        raise RuntimeError("stopped before the manifest was written")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(DayStore, "_commit", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            landing.merge_into_store(spark, small_dir, root)
+    assert store.versions() == versions and store.read().count() == rows
+    assert same(landing.merge_into_store(spark, small_dir, root).select(*KEY), landing.merge_into_store(spark, small_dir, root).select(*KEY))
+    with pytest.raises(ValueError, match="outside"):
+        store.replace_days(store.read(), [date(2025, 1, 1)])
+
+
+def test_an_empty_period_leaves_no_rows(spark, small_dir, tmp_path):
+    root = str(tmp_path / "store")
+    left = landing.replace_period(spark, small_dir, date(2025, 1, 1), date(2025, 1, 3), root, readings=landing.accepted_readings(spark, small_dir).limit(0))
+    assert left.where("timestamp < '2025-01-04'").isEmpty() and not left.isEmpty()
+
+
+def test_daily_loads_add_what_one_merge_adds(spark, small_dir, tmp_path):
+    root = str(tmp_path / "store")
+    report = landing.daily_loads(spark, small_dir, root)
+    store, once = DayStore(spark, root), landing.merge_into_store(spark, small_dir)
+    assert same(store.read().drop("loaded_at"), once.drop("loaded_at"))
+    totals = report.agg(F.sum("added"), F.sum("valid_lines")).first()
+    before = stored.compact_store(spark, small_dir).count()
+    assert tuple(totals) == (once.count() - before, landing.validate_lines(spark, small_dir).where("valid").count())
+    last = {r.observation_day: r.day_total for r in report.orderBy("load_date").collect()}
+    assert all(store.days()[day]["rows"] == total for day, total in last.items())
+    assert landing.daily_loads(spark, small_dir, root).agg(F.sum("added")).first()[0] == 0
