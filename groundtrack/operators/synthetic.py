@@ -1,7 +1,7 @@
 """Seeded synthetic telemetry and fault injection, generated in parallel.
 
-Every random draw is a hash of (seed, row index, salt) scaled to [0, 1), so a
-request yields the same rows at any partitioning. Requests are split into
+Every random draw depends on (seed, row index, salt) alone, so a request yields
+the same rows at any partitioning. Requests are split into
 blocks of ``BLOCK_ROWS`` indices; blocks are spread over tasks and each
 expands into its rows, so one large request never sits in a single task.
 """
@@ -9,13 +9,15 @@ expands into its rows, so one large request never sits in a single task.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from groundtrack import contract
 
-BLOCK_ROWS = 10_000
+BLOCK_BITS = 13
+BLOCK_ROWS = 1 << BLOCK_BITS
 
 DEFAULT_PROBABILITIES = {"anomaly_probability": 0.03, "invalid_probability": 0.01, "duplicate_probability": 0.01}
 
@@ -26,10 +28,30 @@ MODE_WEIGHTS = (("NOMINAL", 70), ("SAFE", 5), ("CHARGING", 10), ("COMMUNICATION"
 _UNIT = float(1 << 53)
 
 
+def _shuffled(salt: int, seed: Column, index: Column) -> Column:
+    """A place in the block for each index, every place once.
+
+    ``a * i + b * i * i + c`` modulo a power of two permutes its range when
+    ``a`` is odd and ``b`` even; a hash of seed, block and salt sets all three.
+    """
+    last = F.lit(BLOCK_ROWS - 1)
+    place = index.bitwiseAND(last)
+    key = F.xxhash64(seed, F.shiftright(index, BLOCK_BITS), F.lit(salt))
+    odd = key.bitwiseAND(last).bitwiseOR(F.lit(1))
+    even = 2 * F.shiftright(key, BLOCK_BITS).bitwiseAND(last)
+    return (place * (odd + even * place) + F.shiftright(key, 2 * BLOCK_BITS).bitwiseAND(last)).bitwiseAND(last)
+
+
 def draw(salt: int, seed: Column | str = "seed", index: Column | str = "row_index") -> Column:
-    """A uniform draw in [0, 1) from (seed, index, salt)."""
-    h = F.xxhash64(F.col(seed) if isinstance(seed, str) else seed, F.col(index) if isinstance(index, str) else index, F.lit(salt))
-    return F.shiftrightunsigned(h, 11).cast("double") / F.lit(_UNIT)
+    """A uniform draw in [0, 1) from (seed, index, salt).
+
+    A block of ``BLOCK_ROWS`` indices gets one draw from each of as many equal
+    parts of the range, in random order. Means and shares over whole blocks so
+    come out far closer to their expected values than with separate draws.
+    """
+    seed, index = (F.col(c) if isinstance(c, str) else c for c in (seed, index))
+    inside = F.shiftrightunsigned(F.xxhash64(seed, index, F.lit(salt)), 11).cast("double") / F.lit(_UNIT)
+    return (_shuffled(salt, seed, index) + inside) / F.lit(float(BLOCK_ROWS))
 
 
 def rounded(value: Column, decimals: int) -> Column:
@@ -42,11 +64,36 @@ def uniform(salt: int, lo: float, hi: float) -> Column:
     return F.lit(lo) + draw(salt) * F.lit(hi - lo)
 
 
-def normal(salt: int, mean: float, sd: float) -> Column:
-    """Box-Muller normal draw from two uniform draws."""
-    u1 = F.lit(1.0) - draw(salt)
-    u2 = draw(salt + 1)
-    return F.lit(mean) + F.lit(sd) * F.sqrt(F.lit(-2.0) * F.log(u1)) * F.cos(F.lit(2 * math.pi) * u2)
+# Polynomials in w - 2.5 and sqrt(w) - 3, w = -log(1 - x * x), that give the
+# inverse error function of x over x, for w below 5 and from 5 on. Highest power first.
+INVERSE_ERF_CENTRE = (
+    2.81022636e-08, 3.43273939e-07, -3.5233877e-06, -4.39150654e-06, 0.00021858087,
+    -0.00125372503, -0.00417768164, 0.246640727, 1.50140941,
+)
+INVERSE_ERF_TAIL = (
+    -0.000200214257, 0.000100950558, 0.00134934322, -0.00367342844, 0.00573950773,
+    -0.0076224613, 0.00943887047, 1.00167406, 2.83297682,
+)
+
+
+def _polynomial(factors: tuple[float, ...], x: Column) -> Column:
+    return reduce(lambda total, factor: total * x + factor, factors[1:], F.lit(factors[0]))
+
+
+def normals(*salts: int) -> Column:
+    """An array of standard normal draws: the quantiles at one uniform draw for each salt.
+
+    The lambdas keep the polynomials out of the generated code, which Java
+    compiles only up to a certain size.
+    """
+    points = F.transform(F.array(*[2 * draw(salt) - 1 for salt in salts]), lambda x: F.struct(x.alias("x"), (-F.log((1 - x) * (1 + x) + 1e-300)).alias("w")))
+
+    def quantile(point: Column) -> Column:
+        w = point.w
+        tail = _polynomial(INVERSE_ERF_TAIL, F.sqrt(w) - 3)
+        return math.sqrt(2) * point.x * F.when(w < 5, _polynomial(INVERSE_ERF_CENTRE, w - 2.5)).otherwise(tail)
+
+    return F.transform(points, quantile)
 
 
 def validate_requests(requests: DataFrame) -> DataFrame:
@@ -92,12 +139,40 @@ def row_indices(requests: DataFrame) -> DataFrame:
     spread = blocks.repartition(partitions, "request_id", "_block")
     start = F.col("_block") * BLOCK_ROWS
     end = F.least(start + BLOCK_ROWS, F.col("records")) - 1
-    return spread.select("*", F.explode(F.sequence(start, end, one)).alias("row_index")).drop("_block")
+    return spread.select("*", F.explode(F.sequence(start, end, one)).alias("row_index"))
+
+
+def with_copies(rows: DataFrame) -> DataFrame:
+    """Make a share of the rows copies: their ``row_index`` becomes that of the nearest earlier original.
+
+    ``position`` keeps the row's own index. Which rows are copies follows from
+    seed and index, so only indices are compared, before any row is generated.
+    """
+    is_copy = (draw(401) < F.col("duplicate_probability")) & (F.col("row_index") > 0)
+    marked = rows.withColumn("original", F.when(~is_copy, F.col("row_index")))
+    within = Window.partitionBy("request_id", "_block").orderBy("row_index").rowsBetween(Window.unboundedPreceding, 0)
+    # The last original of each block carries into later blocks that begin with copies.
+    ends = marked.groupBy("request_id", "_block").agg(F.max("original").alias("last"))
+    earlier = Window.partitionBy("request_id").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    carried = ends.select("request_id", "_block", F.max("last").over(earlier).alias("carried"))
+    placed = marked.withColumn("latest", F.max("original").over(within)).join(carried, ["request_id", "_block"])
+    # Dealt out anew while a row is only a few numbers: generation and rendering then are a stage of their own,
+    # whose generated code stays small enough for Java to compile.
+    partitions = 4 * rows.sparkSession.sparkContext.defaultParallelism
+    return (
+        placed.withColumn("position", F.col("row_index"))
+        .withColumn("row_index", F.coalesce("latest", "carried"))
+        .repartition(partitions, "request_id", "position")
+    )
 
 
 def synthetic_table(requests: DataFrame) -> DataFrame:
     """Clean readings for each runnable request (columns of the reading contract plus request_id, row_index)."""
-    rows = row_indices(requests)
+    return readings_at(row_indices(requests))
+
+
+def readings_at(rows: DataFrame) -> DataFrame:
+    """The clean reading of each ``row_index``; a ``position`` is carried along."""
     sat_number = F.pmod(F.col("row_index"), F.col("satellites")) + 1
     # Zero-padded to three digits; larger numbers keep all their digits.
     digits = F.when(sat_number < 1000, F.lpad(sat_number.cast("string"), 3, "0")).otherwise(sat_number.cast("string"))
@@ -113,7 +188,7 @@ def synthetic_table(requests: DataFrame) -> DataFrame:
         cumulative += weight
         cond = u_mode < F.lit(cumulative / total)
         mode = F.when(cond, F.lit(name)) if mode is None else mode.when(cond, F.lit(name))
-    return rows.select(
+    return rows.withColumn("normals", normals(105, 107)).select(
         "request_id",
         "row_index",
         satellite.alias("satellite_id"),
@@ -122,14 +197,15 @@ def synthetic_table(requests: DataFrame) -> DataFrame:
         rounded(uniform(102, 12.0, 38.0), 2).alias("battery_temperature"),
         rounded(uniform(103, 0.5, 5.5), 3).alias("solar_panel_current"),
         rounded(uniform(104, 28.0, 52.0), 2).alias("cpu_temperature"),
-        rounded(F.abs(normal(105, 0.4, 0.25)), 3).alias("attitude_error_deg"),
-        rounded(F.abs(normal(107, 0.18, 0.08)), 3).alias("angular_velocity"),
+        rounded(F.abs(0.4 + 0.25 * F.col("normals")[0]), 3).alias("attitude_error_deg"),
+        rounded(F.abs(0.18 + 0.08 * F.col("normals")[1]), 3).alias("angular_velocity"),
         rounded(uniform(110, -90.0, -55.0), 2).alias("signal_strength_db"),
         mode.otherwise(F.lit(MODE_WEIGHTS[-1][0])).alias("operating_mode"),
         rounded(uniform(111, -89.0, 89.0), 5).alias("latitude"),
         rounded(uniform(112, -179.0, 179.0), 5).alias("longitude"),
         "seed",
         *DEFAULT_PROBABILITIES,
+        *[c for c in rows.columns if c == "position"],
     )
 
 
@@ -175,28 +251,15 @@ def inject_corruption(rows: DataFrame) -> DataFrame:
         .when(F.col("corruption") == "number", record({"cpu_temperature": F.lit("not-a-number")}))
         .otherwise(record({}))
     )
-    return with_kind.select("request_id", "row_index", raw.alias("raw"), "corruption", "seed", "duplicate_probability")
+    return with_kind.select("request_id", "row_index", raw.alias("raw"), "corruption", *[c for c in rows.columns if c == "position"])
 
 
-def inject_retransmits(lines: DataFrame) -> DataFrame:
-    """With probability duplicate_probability, replace a row (not row 0) by the nearest earlier original line."""
-    is_copy = (draw(401) < F.col("duplicate_probability")) & (F.col("row_index") > 0)
-    marked = lines.withColumn("_copy", is_copy).withColumn("_block", F.floor(F.col("row_index") / BLOCK_ROWS))
-    within = Window.partitionBy("request_id", "_block").orderBy("row_index").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    original = F.when(~F.col("_copy"), F.struct("row_index", "raw"))
-    local = marked.withColumn("_local", F.max(original).over(within))
-    # The last original line of each block carries into later blocks.
-    ends = marked.where(~F.col("_copy")).groupBy("request_id", "_block").agg(F.max(F.struct("row_index", "raw")).alias("_end"))
-    earlier = Window.partitionBy("request_id").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    # Blocks holding only copies need the carry too.
-    blocks = marked.select("request_id", "_block").distinct()
-    all_ends = blocks.join(ends, ["request_id", "_block"], "left")
-    carry = all_ends.select("request_id", "_block", F.max("_end").over(earlier).alias("_carry"))
-    joined = local.join(carry, ["request_id", "_block"], "left")
-    source = F.coalesce(F.col("_local"), F.col("_carry"))
-    return joined.select(
-        "request_id",
-        "row_index",
-        F.when(F.col("_copy"), source.getField("raw")).otherwise(F.col("raw")).alias("raw"),
-        F.when(F.col("_copy"), source.getField("row_index")).alias("copy_of"),
-    )
+def retransmitted_lines(requests: DataFrame) -> DataFrame:
+    """The corrupted lines of each request, some replaced by the nearest earlier original line.
+
+    ``copy_of`` is the index of the line a copy repeats. Each line is generated
+    and rendered once, at the index it shows.
+    """
+    lines = inject_corruption(inject_outliers(readings_at(with_copies(row_indices(requests)))))
+    copy_of = F.when(F.col("row_index") != F.col("position"), F.col("row_index"))
+    return lines.select("request_id", F.col("position").alias("row_index"), "raw", copy_of.alias("copy_of"))

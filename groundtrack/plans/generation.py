@@ -24,6 +24,8 @@ FROM generation_requests"""
 VALIDATE_GENERATION_REQUESTS_SQL = f"""
 SELECT request_id, problem IS NULL AS valid, problem, ids_fit FROM ({VALIDATE_GENERATION_REQUESTS_SQL})"""
 
+FILE_ROWS = 250_000
+
 READING_COLUMNS = ["request_id", "row_index", *contract.READING_FIELDS]
 
 
@@ -58,19 +60,20 @@ def inject_corruption(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def inject_retransmits(spark: SparkSession, data_dir: str) -> DataFrame:
-    return synthetic.inject_retransmits(_corrupted(spark, data_dir))
+    """Corrupted lines, a share of them replaced by copies of an earlier line."""
+    return synthetic.retransmitted_lines(synthetic.runnable_requests(_requests(spark, data_dir)))
 
 
 def generate_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write JSON Lines for every valid request under ``out_dir/request_id=<id>/block=<n>/``.
 
-    Each block of row indices becomes one file, sorted by row index, and
+    Each ``FILE_ROWS`` row indices become one file, sorted by row index, and
     block folders are zero-padded, so path order then line order is row
     order. Returns per-request line and file counts of the written files.
     """
     target = out_dir or f"{session.workspace(spark)}/generated"
     lines = inject_retransmits(spark, data_dir)
-    block = F.lpad(F.floor(F.col("row_index") / synthetic.BLOCK_ROWS).cast("string"), 9, "0")
+    block = F.lpad(F.floor(F.col("row_index") / FILE_ROWS).cast("string"), 9, "0")
     (
         lines.withColumn("block", block)
         .repartition("request_id", "block")

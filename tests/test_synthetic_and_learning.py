@@ -45,6 +45,42 @@ def test_zero_records_and_wide_ids(spark):
     assert rows.where("row_index = 999").first().satellite_id == "SAT-1000"
 
 
+def test_means_and_shares_stay_in_bounds_for_many_seeds(spark):
+    df = synthetic.runnable_requests(requests(spark, [(9, n, seed, 0.0, 0.0, 0.0) for seed in range(40) for n in (10_000, 14_999)]))
+    expected = {  # mean and standard deviation
+        "battery_temperature": (25, 26 / math.sqrt(12)), "solar_panel_current": (3, 5 / math.sqrt(12)),
+        "cpu_temperature": (40, 24 / math.sqrt(12)), "signal_strength_db": (-72.5, 35 / math.sqrt(12)),
+        "latitude": (0, 178 / math.sqrt(12)), "longitude": (0, 358 / math.sqrt(12)),
+    }
+    for field, mean, sd in (("attitude_error_deg", 0.4, 0.25), ("angular_velocity", 0.18, 0.08)):
+        z = mean / sd
+        folded = sd * math.sqrt(2 / math.pi) * math.exp(-z * z / 2) + mean * math.erf(z / math.sqrt(2))
+        expected[field] = folded, math.sqrt(mean**2 + sd**2 - folded**2)
+    shares = {name: weight / 100 for name, weight in synthetic.MODE_WEIGHTS}
+    rows = synthetic.synthetic_table(df).groupBy("request_id").agg(
+        F.count(F.lit(1)).alias("n"), *[F.avg(f).alias(f) for f in expected],
+        *[F.avg((F.col("operating_mode") == m).cast("double")).alias(m) for m in shares],
+    ).collect()
+    assert len(rows) == 80
+    for r in rows:
+        assert all(abs(r[f] - mean) < 3 * sd / math.sqrt(r.n) for f, (mean, sd) in expected.items())
+        assert all(abs(r[m] - p) < 3 * math.sqrt(p * (1 - p) / r.n) for m, p in shares.items())
+
+
+def test_draws_fill_every_part_of_the_range_once(spark):
+    size = synthetic.BLOCK_ROWS
+    rows = spark.range(3 * size).select(F.lit(5).alias("seed"), F.col("id").alias("row_index"))
+    drawn = rows.select(*[F.floor(synthetic.draw(s) * size).alias(f"d{s}") for s in (1, 2)], F.floor(F.col("row_index") / size).alias("b"))
+    parts = drawn.groupBy("b").agg(F.count_distinct("d1"), F.count_distinct("d2")).orderBy("b").collect()
+    assert [tuple(r) for r in parts] == [(b, size, size) for b in range(3)]
+    assert abs(drawn.select(F.corr("d1", "d2")).first()[0]) < 0.03
+
+
+def test_all_rows_after_the_first_can_be_copies(spark):
+    lines = synthetic.retransmitted_lines(synthetic.runnable_requests(requests(spark, [(4, 25_000, 7, 0.0, 0.0, 1.0)])))
+    assert lines.where("row_index > 0 AND copy_of = 0").count() == 24_999 and lines.select("raw").distinct().count() == 1
+
+
 def test_distributions_and_injection_rates(spark):
     n, p = 40_000, 0.2
     df = synthetic.runnable_requests(requests(spark, [(5, n, 99, p, p, p)]))
@@ -62,7 +98,7 @@ def test_distributions_and_injection_rates(spark):
     share = outliers.agg(F.avg(F.col("outlier").isNotNull().cast("double"))).first()[0]
     assert abs(share - p) < 3 * math.sqrt(p * (1 - p) / n)
     lines = synthetic.inject_corruption(outliers)
-    copies = synthetic.inject_retransmits(lines)
+    copies = synthetic.retransmitted_lines(df)
     copy_share = copies.agg(F.avg(F.col("copy_of").isNotNull().cast("double"))).first()[0]
     assert abs(copy_share - p) < 3 * math.sqrt(p * (1 - p) / n)
     # Laws: validation rejects exactly the broken rows, with the expected field and code.
@@ -80,12 +116,6 @@ def test_distributions_and_injection_rates(spark):
     assert copies.where("copy_of IS NOT NULL").count() == copies.where("copy_of IS NOT NULL").join(originals, "copy_of").count()
 
 
-def test_every_row_copied_when_asked(spark):
-    df = synthetic.runnable_requests(requests(spark, [(2, 25_000, 3, 0.0, 0.0, 1.0)]))
-    copies = synthetic.inject_retransmits(synthetic.inject_corruption(synthetic.inject_outliers(synthetic.synthetic_table(df))))
-    assert copies.where("copy_of = 0").count() == 24_999
-
-
 def test_generation_requests_table(spark, small_dir):
     verdicts = {r.request_id: r for r in generation.validate_generation_requests(spark, small_dir).collect()}
     assert sum(1 for r in verdicts.values() if not r.valid) >= 1
