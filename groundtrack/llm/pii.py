@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from groundtrack.llm import tables, words
 
-EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}")
+EMAIL = re.compile(r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}")
 ADDRESS = re.compile(r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d.]*\d)")
 CARD = re.compile(r"(?<!\d)\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?!\d)")
 PHONE = re.compile(
@@ -52,7 +52,7 @@ ANNOUNCES_NAME = [*(t for ts in TITLES.values() for t in ts), "Dr", *KNOWN]
 
 # Letters that may take each other's place, so that names stay readable.
 LETTER_CLASSES = ["aeiou", "bcdfghjklmnpqrstvwxyz", "аеиоу", "бвгджзклмнпрст", "αειου", "βγδζθκλμνπρστ", "0123456789"]
-CLASS_OF = {c: letters for group in LETTER_CLASSES for letters in {group, group.upper()} for c in letters}
+CLASS_OF = {c: letters for letters in LETTER_CLASSES for c in letters}
 
 
 class Surrogates:
@@ -65,35 +65,52 @@ class Surrogates:
         data = repr((kind, parts)).encode()
         return int.from_bytes(hashlib.blake2b(data, key=self._key, digest_size=32).digest(), "big")
 
-    def permute(self, kind: str, value: int, size: int, fits: Callable[[int], bool] = lambda v: True) -> int:
-        """A permutation of the numbers below ``size`` that ``fits`` accepts; ``value`` must be one.
+    def _shuffle(self, kind: str, value: int, size: int, back: bool) -> int:
+        """A keyed permutation of the numbers below ``size``, or its inverse.
 
         A four-round Feistel network permutes a square of at least that size.
-        Results outside are permuted on until one is inside, which keeps the
-        mapping one-to-one.
+        Results outside are permuted on until one is inside.
         """
         half = max(1, (max(size - 1, 1).bit_length() + 1) // 2)
         mask = (1 << half) - 1
         while True:
             left, right = value >> half, value & mask
-            for round_number in range(4):
-                left, right = right, left ^ self._number(kind, size, round_number, right) & mask
+            for turn in reversed(range(4)) if back else range(4):
+                if back:
+                    left, right = right ^ self._number(kind, size, turn, left) & mask, left
+                else:
+                    left, right = right, left ^ self._number(kind, size, turn, right) & mask
             value = left << half | right
-            if value < size and fits(value):
+            if value < size:
                 return value
 
-    def characters(self, kind: str, text: str) -> str:
-        """Replace letters and digits within their classes; other characters stay."""
-        places = [(i, CLASS_OF[c]) for i, c in enumerate(text) if c in CLASS_OF]
+    def permute(self, kind: str, value: int, size: int, fits: Callable[[int], bool] = lambda v: True) -> int:
+        """The next of the numbers below ``size`` that ``fits`` accepts, along a keyed circle through all of them.
+
+        So no two numbers have the same successor, and none is its own unless it is the only one.
+        """
+        while True:
+            value = self._shuffle(kind, (self._shuffle(kind, value, size, True) + 1) % size, size, False)
+            if fits(value):
+                return value
+
+    def characters(self, kind: str, text: str, fits: Callable[[str], bool] = lambda t: True) -> str:
+        """Replace letters and digits within their classes; other characters and the case of letters stay."""
+        plain = "".join(c.lower() if c.lower() in CLASS_OF else c for c in text)
+        places = [(i, CLASS_OF[c]) for i, c in enumerate(plain) if c in CLASS_OF]
         value, size = 0, 1
         for i, letters in places:
-            value, size = value * len(letters) + letters.index(text[i]), size * len(letters)
-        shape = "".join(CLASS_OF[c][0] if c in CLASS_OF else c for c in text)
-        value, result = self.permute(f"{kind} {shape}", value, size), list(text)
-        for i, letters in reversed(places):
-            value, place = divmod(value, len(letters))
-            result[i] = letters[place]
-        return "".join(result)
+            value, size = value * len(letters) + letters.index(plain[i]), size * len(letters)
+
+        def spelled(value: int) -> str:
+            result = list(plain)
+            for i, letters in reversed(places):
+                value, place = divmod(value, len(letters))
+                result[i] = letters[place].upper() if text[i] != plain[i] else letters[place]
+            return "".join(result)
+
+        shape = "".join(CLASS_OF[c][0] if c in CLASS_OF else c for c in plain)
+        return spelled(self.permute(f"{kind} {shape}", value, size, lambda v: fits(spelled(v))))
 
     def email(self, text: str) -> str:
         name, domain = text.rsplit("@", 1)
@@ -119,12 +136,17 @@ class Surrogates:
         return re.sub(r"\d", lambda _: next(new), text)
 
     def phone(self, text: str) -> str:
-        """The country code stays, and so does the 0 or 1 dialled before an area code."""
+        """The country code stays, and so does the 0 or 1 dialled before an area code.
+
+        One number has one surrogate however its digits are grouped.
+        """
         code = re.match(r"\+\d{1,3}(?=[ .(-])|1(?=[ .-])|0(?!\d\d[ .-]\d{3}[ .-]\d{4}$)|", text)[0]
-        return code + self.characters(f"phone {code}", text[len(code) :])
+        digits = iter(self.characters(f"phone {code}", re.sub(r"\D", "", text[len(code) :])))
+        return code + re.sub(r"\d", lambda _: next(digits), text[len(code) :])
 
     def name(self, word: str) -> str:
-        """Listed given names change places within their gender and script, other names change letters.
+        """Listed given names change places within their gender and script, other names change letters,
+        never into a listed one.
 
         A listed name moves along a keyed order of its list, never to itself.
         """
@@ -132,7 +154,7 @@ class Surrogates:
             group = KNOWN[word]
             order = sorted(GIVEN_NAMES[group], key=lambda n: self._number(f"{group} {n}"))
             return order[(order.index(word) + 1) % len(order)]
-        return self.characters("name", word)
+        return self.characters("name", word, lambda new: new.capitalize() not in KNOWN)
 
 
 def _network(address: int) -> tuple[bool, ...]:

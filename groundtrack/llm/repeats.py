@@ -29,7 +29,7 @@ CONTEXT_BEFORE = 8
 CONTEXT_AFTER = 10
 NAMED_WORDS = 16
 
-FOUND_SCHEMA = "name long, doc_id long, part int, at long, sure boolean"
+FOUND_SCHEMA = "name long, row long, at long, sure boolean"
 HIGHEST = np.iinfo(np.uint64).max
 
 
@@ -105,9 +105,8 @@ def _sightings(names: np.ndarray, batch: pa.RecordBatch, rows: np.ndarray, at: n
     spare[first] = False
     names = np.where(spare, words.mix(names + np.arange(len(names), dtype=np.uint64) * words.BASE), names)
     return pa.RecordBatch.from_arrays(
-        [pa.array(names.view(np.int64)), batch["doc_id"].take(pa.array(rows)), batch["part"].take(pa.array(rows)),
-         pa.array(at), pa.array(sure)],
-        names=["name", "doc_id", "part", "at", "sure"],
+        [pa.array(names.view(np.int64)), batch["row"].take(pa.array(rows)), pa.array(at), pa.array(sure)],
+        names=["name", "row", "at", "sure"],
     )
 
 
@@ -156,10 +155,10 @@ def _equal_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         repeated[1:] |= equal
         repeated[:-1] |= equal
         last = batch.slice(batch.num_rows - 1)
-        held = last.set_column(4, "sure", pa.array(repeated[-1:]))
-        yield batch.slice(0, batch.num_rows - 1).filter(pa.array(repeated[:-1])).select(["doc_id", "part", "at"])
+        held = last.set_column(3, "sure", pa.array(repeated[-1:]))
+        yield batch.slice(0, batch.num_rows - 1).filter(pa.array(repeated[:-1])).select(["row", "at"])
     if held is not None:
-        yield held.filter(held["sure"]).select(["doc_id", "part", "at"])
+        yield held.filter(held["sure"]).select(["row", "at"])
 
 
 def _repeated(sightings: DataFrame, result: str) -> DataFrame:
@@ -167,8 +166,8 @@ def _repeated(sightings: DataFrame, result: str) -> DataFrame:
     return (
         sightings.repartition("name")
         .sortWithinPartitions("name")
-        .mapInArrow(_equal_neighbours, "doc_id long, part int, at long")
-        .groupBy(F.struct("doc_id", "part").alias("_row"))
+        .mapInArrow(_equal_neighbours, "row long, at long")
+        .groupBy("row")
         .agg(F.collect_list("at").alias(result))
     )
 
@@ -209,14 +208,13 @@ def without_repeats(docs: DataFrame, size: int = WINDOW) -> DataFrame:
     """
     if size < CONTEXT_BEFORE + NAMED_WORDS - 1 + CONTEXT_AFTER:
         raise ValueError(f"windows of {size} words are too short to be named by their inside")
-    part = F.pmod(F.xxhash64("text"), F.lit(1 << 15)).cast("int")
-    texts = docs.select("doc_id", part.alias("part"), "text")
-    by_row = texts.withColumn("_row", F.struct("doc_id", "part"))
+    # Rows that share both id and text share their windows too.
+    texts = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
     shared = _repeated(texts.mapInArrow(_name_texts(size), FOUND_SCHEMA), "shared")
-    suspects = by_row.join(shared, "_row").drop("_row")
+    suspects = texts.join(shared, "row")
     starts = tables.stage(_repeated(suspects.mapInArrow(_hash_windows(size), FOUND_SCHEMA), "starts"), "repeated-windows")
     return (
-        by_row.join(starts, "_row", "left")
+        texts.join(starts, "row", "left")
         .select("doc_id", "text", "starts")
         .mapInArrow(_cut(size), "doc_id long, n_words long, n_removed long, kept_text string")
     )

@@ -1,6 +1,7 @@
 """Names and numbers in ordinary punctuation. All persons and numbers are made up for these tests."""
 
 import re
+import time
 
 import pytest
 
@@ -34,3 +35,26 @@ def test_each_number_is_replaced_once():
     for i in range(200):
         for text in (f"4111 1111 1111 {i:04d}", f"10.0.0.{i}", f"202-555-{i:04d}"):
             assert pii.replace_entities(text, SURROGATES)[1] == 1
+
+
+def test_no_name_is_kept_or_shared():
+    surrogates = pii.Surrogates(b"made-up key")
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    names = {*pii.KNOWN, *(a.upper() + b for a in letters for b in letters), *(f"E{a}{b}e" for a in letters for b in letters)}
+    new = {name: surrogates.name(name) for name in names}
+    assert len(set(new.values())) == len(names) and all(name != other for name, other in new.items())
+
+
+def test_one_entity_in_several_spellings():
+    """Made-up numbers and addresses."""
+    surrogates = pii.Surrogates(b"made-up key")
+    numbers = [surrogates.phone(n) for n in ("+1 202-555-0143", "+1 (202) 555-0143", "+1 202 555 0143")]
+    assert len({re.sub(r"\D", "", n) for n in numbers}) == 1 and numbers[1][3] == "("
+    assert surrogates.email("Jo.Doe@Example.com").lower() == surrogates.email("jo.doe@example.com")
+
+
+def test_long_runs_of_letters_take_no_time():
+    start = time.monotonic()
+    text = "x" * 1_000_000 + " a@b "
+    assert pii.replace_entities(text, pii.Surrogates(b"k")) == (text, 0)
+    assert time.monotonic() - start < 10
