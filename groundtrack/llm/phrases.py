@@ -82,17 +82,16 @@ def frequent_runs(docs: DataFrame, longest: int = LONGEST, min_count: int = MIN_
     counted = counted.withColumn("of_head", F.sum("f").over(Window.partitionBy("lang", "head")))
     # A rare run is no phrase, and its first words count for shorter runs alone: leave out its last word early.
     # A head cut short by its piece's end also begins longer heads, so its sum isn't the whole count.
-    heads = F.split("head", " ")
-    rare_head = (F.col("of_head") < min_count) & (F.size(heads) == max(longest - 1, 2))
-    words = (
-        F.when(rare_head, F.slice(heads, F.lit(1), F.size(heads) - 1))
-        .when((F.col("f") < min_count) | (F.col("last") == ""), heads)
-        .otherwise(F.array_append(heads, F.col("last")))
+    shorter = F.substring_index("head", " ", longest - 2)
+    rare_head = (F.col("of_head") < min_count) & (shorter != F.col("head")) & F.lit(longest > 2)
+    run = (
+        F.when(rare_head, shorter)
+        .when((F.col("f") < min_count) | (F.col("last") == ""), F.col("head"))
+        .otherwise(F.concat_ws(" ", "head", "last"))
     )
+    runs = counted.groupBy("lang", run.alias("run")).agg(F.sum("f").alias("f")).withColumn("words", F.split("run", " "))
     places = [f"w{i + 1}" for i in range(longest)]
-    padded = counted.select("lang", "f", words.alias("words")).select(
-        "lang", "f", *[F.coalesce(F.get("words", F.lit(i)), F.lit("")).alias(p) for i, p in enumerate(places)]
-    )
+    padded = runs.select("lang", "f", *[F.coalesce(F.get("words", F.lit(i)), F.lit("")).alias(p) for i, p in enumerate(places)])
     sums = padded.rollup("lang", *places).agg(F.sum("f").alias("f"), F.grouping_id().alias("level"))
     # A summed-up place is null, a place past the window's end is empty: such runs are counted one level up.
     complete = F.forall(F.array(*places), lambda word: F.coalesce(word != "", F.lit(True)))
