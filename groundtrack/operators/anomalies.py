@@ -9,6 +9,8 @@ violations, all inside the scan's stage with no shuffle.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,8 +25,18 @@ def _violates(value: Column, direction: str, threshold: float) -> Column:
     return value > F.lit(threshold) if direction == ">" else value < F.lit(threshold)
 
 
-def threshold_anomalies(readings: DataFrame, rules: Iterable[Rule] = contract.DEFAULT_RULES) -> DataFrame:
-    """One row per reading and violated rule: satellite_id, timestamp, metric, value, threshold, direction."""
+def breaks_any(rules: Iterable[Rule] = contract.DEFAULT_RULES) -> Column:
+    """Whether a reading violates at least one of the rules; a missing value violates none."""
+    broken = [F.coalesce(_violates(F.col(r.metric), r.direction, r.threshold), F.lit(False)) for r in rules]
+    return reduce(or_, broken, F.lit(False))
+
+
+def threshold_anomalies(
+    readings: DataFrame,
+    rules: Iterable[Rule] = contract.DEFAULT_RULES,
+    keep: Iterable[str] = ("satellite_id", "timestamp"),
+) -> DataFrame:
+    """One row per reading and violated rule: the ``keep`` columns, metric, value, threshold, direction."""
     rules = tuple(rules)
     entries = [
         F.struct(
@@ -39,7 +51,7 @@ def threshold_anomalies(readings: DataFrame, rules: Iterable[Rule] = contract.DE
     if not entries:
         return readings.sparkSession.createDataFrame([], contract.ANOMALY_SCHEMA)
     return (
-        readings.select("satellite_id", "timestamp", F.inline(F.array(*entries)))
+        readings.select(*keep, F.inline(F.array(*entries)))
         .where(F.col("_hit"))
         .drop("_hit")
     )

@@ -48,10 +48,13 @@ def quarantine(validated: DataFrame) -> DataFrame:
     )
 
 
-def first_valid_per_key(validated: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
-    """The first valid line of each (satellite_id, timestamp), later copies dropped."""
-    order = Window.partitionBy(*KEY).orderBy("source_file", "line_number")
-    keep = (*ACCEPTED_COLUMNS, *extra)
+def first_valid_per_key(validated: DataFrame, extra: tuple[str, ...] = (), feed: tuple[str, ...] = ()) -> DataFrame:
+    """The first valid line of each (satellite_id, timestamp), later copies dropped.
+
+    The columns ``feed`` tell separate feeds apart; one never holds copies of another's readings.
+    """
+    order = Window.partitionBy(*feed, *KEY).orderBy("source_file", "line_number")
+    keep = (*ACCEPTED_COLUMNS, *extra, *feed)
     return (
         validated.where(F.col("valid"))
         .select(*keep)

@@ -187,3 +187,31 @@ def lost_readings(checked: DataFrame, stored: DataFrame) -> DataFrame:
     return lost.select(
         "satellite_id", "timestamp", "rejected_lines", "first_received_at", "first.error_field", "first.error_code"
     )
+
+
+def landing_fields(scanned: DataFrame) -> DataFrame:
+    """Fields of the lines' JSON objects by type: lines, stations, and first and last time received.
+
+    Only the outermost object's own keys are listed, and a repeated key counts
+    with its last value. Lines that aren't one JSON object are left out.
+    """
+    documents = with_document(scanned).where(F.col("document").isNotNull())
+    fields = documents.select("station", "received_at", F.explode(F.try_variant_get("document", "$", "map<string,variant>")).alias("field", "value"))
+    kind = F.schema_of_variant("value")
+    json_type = (
+        F.when(kind == "STRING", "string")
+        .when(kind == "BOOLEAN", "boolean")
+        .when(kind.isNull() | (kind == "VOID"), "null")
+        .when(kind.startswith("OBJECT"), "object")
+        .when(kind.startswith("ARRAY"), "array")
+        .otherwise("number")
+    )
+    by_station = fields.groupBy("field", json_type.alias("json_type"), "station").agg(
+        F.count(F.lit(1)).alias("lines"), F.min("received_at").alias("first"), F.max("received_at").alias("last")
+    )
+    return by_station.groupBy("field", "json_type").agg(
+        F.sum("lines").alias("lines"),
+        F.count("station").alias("stations"),
+        F.min("first").alias("first_received_at"),
+        F.max("last").alias("last_received_at"),
+    )

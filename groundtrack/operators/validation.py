@@ -29,8 +29,12 @@ from groundtrack.functions.timecols import instant_literal
 
 # Bare NaN / Infinity tokens are not JSON. They are rewritten to a number too
 # large for a double, which reads back as infinity and so fails its range check.
-_NON_FINITE_TOKEN = r"(?<lead>[:\[,]\s*)(?<sign>-?)(?:NaN|Infinity)(?=\s*[,}\]])"
-_NON_FINITE_REPLACEMENT = "${lead}${sign}1e999"
+# Each match takes up the text since the last one, strings as a whole, so that
+# the same words inside a string stay as they are.
+_NON_FINITE_TOKEN = (
+    r'\G(?<lead>(?:[^"NI]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(?<=[:\[,\s-])(?:NaN|Infinity)(?=\s*[,}\]])'
+)
+_NON_FINITE_REPLACEMENT = "${lead}1e999"
 
 # A timestamp with time and offset: YYYY-MM-DDTHH:MM[:SS[.fraction]](Z|+HH:MM|-HH:MM).
 _OFFSET_TIMESTAMP = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?(Z|[+-][0-9]{2}:[0-9]{2})\z"

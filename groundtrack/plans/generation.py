@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import uuid
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from groundtrack import contract, session
-from groundtrack.operators import synthetic
-from groundtrack.sources import tables
+from groundtrack.operators import anomalies, ingest, synthetic
+from groundtrack.plans.landing import staged
+from groundtrack.sources import landing, tables
 
 VALIDATE_GENERATION_REQUESTS_SQL = """
 SELECT request_id,
@@ -26,6 +30,9 @@ SELECT request_id, problem IS NULL AS valid, problem, ids_fit FROM ({VALIDATE_GE
 
 FILE_ROWS = 250_000
 
+# Synthetic clocks may run past the present; no reading of theirs lies after this.
+LAST_INSTANT = datetime(9999, 1, 1, tzinfo=timezone.utc)
+
 READING_COLUMNS = ["request_id", "row_index", *contract.READING_FIELDS]
 
 
@@ -72,6 +79,14 @@ def generate_job(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     order. Returns per-request line and file counts of the written files.
     """
     target = out_dir or f"{session.workspace(spark)}/generated"
+    _write_lines(spark, data_dir, target)
+    written = spark.read.text(target)
+    return written.groupBy("request_id").agg(
+        F.count(F.lit(1)).alias("lines"), F.count_distinct(F.col("_metadata.file_path")).alias("files")
+    )
+
+
+def _write_lines(spark: SparkSession, data_dir: str, target: str) -> None:
     lines = inject_retransmits(spark, data_dir)
     block = F.lpad(F.floor(F.col("row_index") / FILE_ROWS).cast("string"), 9, "0")
     (
@@ -83,7 +98,33 @@ def generate_job(spark: SparkSession, data_dir: str, out_dir: str | None = None)
         .partitionBy("request_id", "block")
         .text(target)
     )
-    written = spark.read.text(target)
-    return written.groupBy("request_id").agg(
-        F.count(F.lit(1)).alias("lines"), F.count_distinct(F.col("_metadata.file_path")).alias("files")
-    )
+
+
+def generate_then_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write each valid request's telemetry, ingest the written files and report quality and anomaly counts.
+
+    Every request is a feed of its own: readings that two requests share are no
+    duplicates. ``out_dir``, a new folder, gets the JSON Lines in ``lines``, the
+    accepted readings by request in ``stored_readings``, and the ``report``.
+    """
+    root = out_dir or f"{session.workspace(spark)}/generated-feeds/{uuid.uuid4().hex}"
+    requests = synthetic.runnable_requests(_requests(spark, data_dir)).select("request_id")
+    _write_lines(spark, data_dir, f"{root}/lines")
+    feed = F.regexp_extract("source_file", "/request_id=(-?[0-9]+)/", 1).cast("bigint")
+    lines = landing.read_jsonl_lines(spark, f"{root}/lines").withColumn("request_id", feed)
+    with staged(ingest.validated_lines(lines, LAST_INSTANT).drop("text")) as checked:
+        accepted = ingest.first_valid_per_key(checked, feed=("request_id",))
+        accepted.hint("rebalance", "request_id").write.partitionBy("request_id").parquet(f"{root}/stored_readings")
+        kept = spark.read.schema(accepted.schema).parquet(f"{root}/stored_readings")
+        counts = [
+            checked.groupBy("request_id").agg(F.count(F.lit(1)).alias("received"), F.count_if(~F.col("valid")).alias("invalid")),
+            kept.groupBy("request_id").agg(F.count(F.lit(1)).alias("valid")),
+            anomalies.threshold_anomalies(kept, keep=("request_id",)).groupBy("request_id").agg(F.count(F.lit(1)).alias("anomalies")),
+        ]
+        report = requests
+        for count in counts:
+            report = report.join(count, "request_id", "left")
+        report = report.na.fill(0).withColumn("duplicates", F.col("received") - F.col("valid") - F.col("invalid"))
+        report = report.select("request_id", "received", "valid", "invalid", "duplicates", "anomalies")
+        report.write.parquet(f"{root}/report")
+    return spark.read.parquet(f"{root}/report")

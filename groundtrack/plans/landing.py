@@ -193,6 +193,11 @@ def lost_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing_reports.lost_readings(checked, stored(spark, data_dir))
 
 
+def landing_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which JSON fields the feed carries, with their types and since when, to notice a changed message format."""
+    return landing_reports.landing_fields(landing_source.line_scan(landing_lines(spark, data_dir)))
+
+
 def replay_quarantine(spark: SparkSession, data_dir: str, workspace_dir: str | None = None) -> DataFrame:
     """Quarantine the landing feed, then check the rejects again with unknown fields allowed.
 

@@ -45,6 +45,8 @@ PAIRS = {
     "sensor_drift": (stored.sensor_drift, stored.SENSOR_DRIFT_SQL),
     "incident_label_resolution": (labels.incident_label_resolution, labels.INCIDENT_LABEL_RESOLUTION_SQL),
     "incident_label_orphans": (labels.incident_label_orphans, labels.INCIDENT_LABEL_ORPHANS_SQL),
+    "incident_cases": (labels.incident_cases, labels.INCIDENT_CASES_SQL),
+    "incident_lead_up": (labels.incident_lead_up, labels.INCIDENT_LEAD_UP_SQL),
     "validate_generation_requests": (generation.validate_generation_requests, generation.VALIDATE_GENERATION_REQUESTS_SQL),
 }
 
