@@ -8,67 +8,96 @@ of every shorter run without listing it.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from groundtrack.llm import tables
 
-CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-
 # Marks and line ends that no phrase reaches over. A mark can't be a word, so
-# it can stand between the words of two pieces.
-PIECE_ENDS = r"[.,;:!?\n-\r]+"
-END = "."
+# a line end can stand between the words of two pieces.
+PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
+END = b"\n"
+SEPARATED = bytes.maketrans(PIECE_ENDS + b"\t", END * len(PIECE_ENDS) + b" ")
 
 LONGEST = 3
 MIN_COUNT = 10
 LONGER_SHARE_PERCENT = 50
 PER_LANG = 2_000
 
+# Words a task gathers before it counts their windows.
+GATHERED_WORDS = 2_000_000
+
+WINDOW_COUNTS = "lang string, head string, last string, f long"
+
+
+def _words(text: bytes) -> list[bytes]:
+    """The words of a text in order, with ``END`` after each piece; some entries are empty."""
+    marked = text.lower().translate(SEPARATED)  # bytes: only A to Z change case
+    return (marked.replace(END, b" " + END + b" ") + b" " + END).split(b" ")
+
+
+def _counted(lang: str, words: list[bytes], longest: int) -> pa.Table:
+    """Distinct windows of the words: ``head`` (all words but the last, joined by spaces), ``last`` and their number."""
+    found = pa.array(words, pa.binary())
+    found = found.filter(pc.not_equal(pc.binary_length(found), 0)).dictionary_encode()
+    # Numbered in the order of their bytes, so that sorted windows compress well in the shuffle.
+    order = pc.array_sort_indices(found.dictionary)
+    numbers = np.empty(len(order), np.int64)
+    numbers[order.to_numpy()] = np.arange(len(order))
+    vocabulary = found.dictionary.take(order)
+    codes = numbers[found.indices.to_numpy()]
+    end = vocabulary.index(pa.scalar(END, pa.binary())).as_py()
+    starts = np.flatnonzero(codes != end)
+    padded = np.concatenate([codes, np.full(longest, end)])
+    inside, columns = np.ones(len(starts), bool), []
+    for place in range(longest):
+        column = padded[starts + place]
+        inside &= column != end
+        columns.append(pa.array(column, mask=~inside))
+    names = [f"w{place + 1}" for place in range(longest)]
+    windows = pa.table(columns, names).group_by(names).aggregate([([], "count_all")])
+    windows = windows.sort_by([(name, "ascending") for name in names]).combine_chunks()
+    texts = [vocabulary.take(windows[name].combine_chunks()) for name in names]
+    head = pc.binary_join_element_wise(*texts[:-1], b" ", null_handling="skip")
+    return pa.table(
+        {
+            "lang": pa.repeat(pa.scalar(lang), len(windows)),
+            "head": head.view(pa.string()),
+            "last": pc.fill_null(texts[-1], b"").view(pa.string()),
+            "f": windows["count_all"],
+        }
+    )
 
-# Windows a task gathers before it counts them.
-GATHERED_ROWS = 2_000_000
 
+def _windows(longest: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Count the windows at all words of one task's documents, a bounded number of words at a time."""
 
-def _windows(docs: DataFrame, longest: int) -> DataFrame:
-    """The window at each word: ``lang``, ``head`` (all words but the last, joined by spaces) and ``last``.
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: defaultdict[str, list[bytes]] = defaultdict(list)
 
-    A window that reaches past its piece's end has fewer words and an empty ``last``.
-    """
-    lowered = F.translate(F.coalesce("text", F.lit("")), CAPITALS, CAPITALS.lower())
-    marked = F.concat(F.regexp_replace(lowered, PIECE_ENDS, f" {END} "), F.lit(f" {END}"))
-    words = F.array_remove(F.split(marked, "[ \t]+"), "")
-    lang = F.coalesce("lang", F.lit("und")).alias("lang")
-    columns = [F.slice("words", i + 1, F.greatest(F.size("words") - i, F.lit(0))) for i in range(longest)]
-    leads = docs.select(lang, words.alias("words")).select("lang", F.inline(F.arrays_zip(*columns)))
-    leads = leads.toDF("lang", *[f"w{i + 1}" for i in range(longest)]).where(F.col("w1") != END)
-    inside, kept = F.lit(True), [F.col("w1")]
-    for i in range(2, longest + 1):
-        inside = inside & F.coalesce(F.col(f"w{i}") != END, F.lit(False))
-        kept.append(F.when(inside, F.col(f"w{i}")))
-    return leads.select("lang", F.concat_ws(" ", *kept[:-1]).alias("head"), F.coalesce(kept[-1], F.lit("")).alias("last"))
-
-
-def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count equal windows of one task, a bounded number of rows at a time."""
-    held: list[pa.RecordBatch] = []
-
-    def counted() -> Iterator[pa.RecordBatch]:
-        if held:
-            keys = ["lang", "head", "last"]
-            table = pa.Table.from_batches(held).group_by(keys).aggregate([([], "count_all")])
-            table = table.sort_by([(key, "ascending") for key in keys])  # neighbours alike compress well in the shuffle
-            yield from table.select([*keys, "count_all"]).rename_columns([*keys, "f"]).to_batches(max_chunksize=50_000)
+        def counted() -> Iterator[pa.RecordBatch]:
+            for lang, words in held.items():
+                yield from _counted(lang, words, longest).to_batches(max_chunksize=50_000)
             held.clear()
 
-    for batch in batches:
-        held.append(batch)
-        if sum(b.num_rows for b in held) > GATHERED_ROWS:
-            yield from counted()
-    yield from counted()
+        gathered = 0
+        for batch in batches:
+            for lang, text in zip(batch["lang"].to_pylist(), batch["text"]):
+                words = _words(text.as_py())
+                held[lang] += words
+                gathered += len(words)
+                if gathered > GATHERED_WORDS:
+                    yield from counted()
+                    gathered = 0
+        yield from counted()
+
+    return count
 
 
 def frequent_runs(docs: DataFrame, longest: int = LONGEST, min_count: int = MIN_COUNT) -> DataFrame:
@@ -76,7 +105,8 @@ def frequent_runs(docs: DataFrame, longest: int = LONGEST, min_count: int = MIN_
 
     The row without words holds the language's number of words, however small.
     """
-    counted = _windows(docs, longest).mapInArrow(_gathered, "lang string, head string, last string, f long")
+    texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
+    counted = texts.mapInArrow(_windows(longest), WINDOW_COUNTS)
     # Rows with one head meet in one partition, which serves the sums of whole windows and of heads alike.
     counted = counted.repartition("lang", "head").groupBy("lang", "head", "last").agg(F.sum("f").alias("f"))
     counted = counted.withColumn("of_head", F.sum("f").over(Window.partitionBy("lang", "head")))
