@@ -33,7 +33,7 @@ PER_LANG = 2_000
 # Words a task gathers before it counts their windows.
 GATHERED_WORDS = 2_000_000
 
-WINDOW_COUNTS = "lang string, head string, last string, f long"
+WINDOW_COUNTS = "lang string, head string, lasts string, counts string"
 
 
 def _words(text: bytes) -> list[bytes]:
@@ -43,7 +43,11 @@ def _words(text: bytes) -> list[bytes]:
 
 
 def _counted(lang: str, words: list[bytes], longest: int) -> pa.Table:
-    """Distinct windows of the words: ``head`` (all words but the last, joined by spaces), ``last`` and their number."""
+    """Distinct windows of the words, one row for all that begin alike.
+
+    ``head`` has all words but the last, ``lasts`` the last ones and ``counts``
+    their numbers, each joined by spaces.
+    """
     found = pa.array(words, pa.binary())
     found = found.filter(pc.not_equal(pc.binary_length(found), 0)).dictionary_encode()
     # Numbered in the order of their bytes, so that sorted windows compress well in the shuffle.
@@ -63,14 +67,25 @@ def _counted(lang: str, words: list[bytes], longest: int) -> pa.Table:
     names = [f"w{place + 1}" for place in range(longest)]
     windows = pa.table(columns, names).group_by(names).aggregate([([], "count_all")])
     windows = windows.sort_by([(name, "ascending") for name in names]).combine_chunks()
-    texts = [vocabulary.take(windows[name].combine_chunks()) for name in names]
-    head = pc.binary_join_element_wise(*texts[:-1], b" ", null_handling="skip")
+    columns = [windows[name].combine_chunks() for name in names]
+    # Windows that begin alike are neighbours now: write each beginning once.
+    begins = np.zeros(len(windows), bool)
+    begins[:1] = True
+    for column in columns[:-1]:
+        begins[1:] |= np.diff(column.fill_null(-1).to_numpy()) != 0
+    firsts = np.flatnonzero(begins)
+    offsets = pa.array(np.append(firsts, len(windows)), pa.int32())
+
+    def listed(values: pa.Array) -> pa.Array:
+        return pc.binary_join(pa.ListArray.from_arrays(offsets, values), " ")
+
+    heads = [vocabulary.take(column.take(pa.array(firsts))) for column in columns[:-1]]
     return pa.table(
         {
-            "lang": pa.repeat(pa.scalar(lang), len(windows)),
-            "head": head.view(pa.string()),
-            "last": pc.fill_null(texts[-1], b"").view(pa.string()),
-            "f": windows["count_all"],
+            "lang": pa.repeat(pa.scalar(lang), len(firsts)),
+            "head": pc.binary_join_element_wise(*heads, b" ", null_handling="skip").view(pa.string()),
+            "lasts": listed(vocabulary.take(columns[-1]).fill_null(b"").view(pa.string())),
+            "counts": listed(windows["count_all"].combine_chunks().cast(pa.string())),
         }
     )
 
@@ -108,7 +123,10 @@ def frequent_runs(docs: DataFrame, longest: int = LONGEST, min_count: int = MIN_
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
     counted = texts.mapInArrow(_windows(longest), WINDOW_COUNTS)
     # Rows with one head meet in one partition, which serves the sums of whole windows and of heads alike.
-    counted = counted.repartition("lang", "head").groupBy("lang", "head", "last").agg(F.sum("f").alias("f"))
+    counted = counted.repartition("lang", "head").withColumn("counts", F.split("counts", " "))
+    counted = counted.select("lang", "head", "counts", F.posexplode(F.split("lasts", " ")).alias("place", "last"))
+    counted = counted.withColumn("f", F.get("counts", F.col("place")).cast("long"))
+    counted = counted.groupBy("lang", "head", "last").agg(F.sum("f").alias("f"))
     counted = counted.withColumn("of_head", F.sum("f").over(Window.partitionBy("lang", "head")))
     # A rare run is no phrase, and its first words count for shorter runs alone: leave out its last word early.
     # A head cut short by its piece's end also begins longer heads, so its sum isn't the whole count.
