@@ -8,6 +8,8 @@ are handled by ``foreachBatch``:
 * every output of batch N is written to ``<table>/batch_id=N``, replacing
   that folder, so a batch replayed after a stop rewrites the same rows and
   nothing is lost or repeated;
+* accepted readings lie in one folder per UTC day of observation inside their
+  batch, and a batch is compared only with the days that its own lines are from;
 * progress (which files belong to which batch) lives in the query's
   checkpoint folder;
 * state that must outlive a batch is a table too: the accepted readings
@@ -17,22 +19,25 @@ are handled by ``foreachBatch``:
 
 from __future__ import annotations
 
-from datetime import datetime
+from collections.abc import Iterable
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from groundtrack import contract, session
-from groundtrack.functions.timecols import utc_hour
+from groundtrack.functions.timecols import epoch_micros, utc_date, utc_hour
 from groundtrack.operators import anomalies as anomaly_ops
 from groundtrack.operators import ingest
 from groundtrack.operators.readings import round3
 from groundtrack.sources import landing as landing_source
+from groundtrack.sources.day_store import DAY
 from groundtrack.sources.store import folders
 
 KEY = ["satellite_id", "timestamp"]
 BATCH = "batch_id"
+KEY_SCHEMA = "satellite_id string, timestamp timestamp"
 
 
 def landing_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 64) -> DataFrame:
@@ -47,7 +52,12 @@ def landing_stream(spark: SparkSession, landing_dir: str, files_per_batch: int =
 
 
 def _write_batch(df: DataFrame, table: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(f"{table}/{BATCH}={batch_id}")
+    """Write one batch of a table; rows with an observation day go to that day's folder."""
+    if DAY in df.columns:
+        writer = df.hint("rebalance", DAY).write.partitionBy(DAY)
+    else:
+        writer = df.write
+    writer.mode("overwrite").parquet(f"{table}/{BATCH}={batch_id}")
 
 
 def committed_batches(spark: SparkSession, table: str) -> list[int]:
@@ -58,7 +68,9 @@ def committed_batches(spark: SparkSession, table: str) -> list[int]:
 def read_batches(spark: SparkSession, table: str, before: int | None = None) -> DataFrame | None:
     """All committed batches of a batch-keyed table (optionally only those before a batch id)."""
     batches = [b for b in committed_batches(spark, table) if before is None or b < before]
-    return spark.read.parquet(*[f"{table}/{BATCH}={b}" for b in batches]) if batches else None
+    if not batches:
+        return None
+    return spark.read.option("basePath", table).parquet(*[f"{table}/{BATCH}={b}" for b in batches]).drop(BATCH, DAY)
 
 
 def latest_version(spark: SparkSession, table: str, before: int | None = None) -> DataFrame | None:
@@ -67,24 +79,31 @@ def latest_version(spark: SparkSession, table: str, before: int | None = None) -
     return spark.read.parquet(f"{table}/{BATCH}={batches[-1]}") if batches else None
 
 
-def new_accepted(batch: DataFrame, accepted_table: str, batch_id: int, as_of: datetime) -> tuple[DataFrame, DataFrame]:
-    """(validated lines of the batch, readings accepted for the first time in this batch).
+def accepted_keys(spark: SparkSession, table: str, days: Iterable[date], before: int) -> DataFrame:
+    """Keys of the readings observed on ``days`` that batches before ``before`` accepted; no other day is read."""
+    batches = [b for b in committed_batches(spark, table) if b < before]
+    if not batches:
+        return spark.createDataFrame([], KEY_SCHEMA)
+    accepted = spark.read.schema(f"{KEY_SCHEMA}, {DAY} date").option("basePath", table)
+    return accepted.parquet(*[f"{table}/{BATCH}={b}" for b in batches]).where(F.col(DAY).isin(list(days))).select(*KEY)
+
+
+def new_accepted(checked: DataFrame, accepted_table: str, batch_id: int) -> DataFrame:
+    """Readings accepted for the first time in this batch of validated lines.
 
     A reading is new when no earlier batch accepted its key; within the
     batch the first valid line by (source_file, line_number) wins.
     """
-    spark = batch.sparkSession
-    checked = ingest.validated_lines(batch, as_of)
-    candidates = ingest.first_valid_per_key(checked, extra=("received_at",))
-    seen = read_batches(spark, accepted_table, before=batch_id)
-    if seen is not None:
-        candidates = candidates.join(seen.select(*KEY), KEY, "left_anti")
-    return checked, candidates
+    days = [r[0] for r in checked.where("valid").select(utc_date("timestamp")).distinct().collect()]
+    seen = accepted_keys(checked.sparkSession, accepted_table, days, before=batch_id)
+    return ingest.first_valid_per_key(checked, extra=("received_at",)).join(seen, KEY, "left_anti")
 
 
 class LandingJob:
     """A streaming job: a batch handler plus the folders it owns."""
 
+    as_of: datetime | None = None
+
     def __init__(self, spark: SparkSession, landing_dir: str, out_dir: str, checkpoint: str, files_per_batch: int = 64):
         self.spark = spark
         self.landing_dir = landing_dir
@@ -95,6 +114,17 @@ class LandingJob:
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         raise NotImplementedError
 
+    def present(self, batch_id: int) -> datetime:
+        """``as_of``, or else the time at which the batch was first tried, so that a replay judges its lines alike."""
+        if self.as_of is not None:
+            return self.as_of
+        table = f"{self.out_dir}/judged_at"
+        if batch_id not in committed_batches(self.spark, table):
+            now = epoch_micros(datetime.now(timezone.utc))
+            _write_batch(self.spark.range(1).select(F.lit(now).alias("micros")), table, batch_id)
+        micros = self.spark.read.parquet(f"{table}/{BATCH}={batch_id}").first()["micros"]
+        return datetime(1970, 1, 1, tzinfo=timezone.utc) + timedelta(microseconds=micros)
+
     def start(self) -> StreamingQuery:
         session.configure(self.spark)
         stream = landing_stream(self.spark, self.landing_dir, self.files_per_batch)
@@ -125,21 +155,28 @@ class IngestStream(LandingJob):
         self.alerts = f"{self.out_dir}/alerts"
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        checked, fresh = new_accepted(batch, self.accepted, batch_id, self.as_of)
-        # The validated batch feeds two outputs; keep it for this batch only.
-        checked.persist()
+        # The validated batch is read several times; keep it for this batch only.
+        checked = ingest.validated_lines(batch, self.present(batch_id)).persist()
         try:
             _write_batch(ingest.quarantine(checked), self.quarantine, batch_id)
-            _write_batch(fresh.select(*ingest.ACCEPTED_COLUMNS, "received_at"), self.accepted, batch_id)
+            fresh = new_accepted(checked, self.accepted, batch_id)
+            fresh = fresh.select(*ingest.ACCEPTED_COLUMNS, "received_at", utc_date("timestamp").alias(DAY))
+            self.accepted_schema = fresh.schema
+            _write_batch(fresh, self.accepted, batch_id)
         finally:
             checked.unpersist()
         if self.with_alerts:
-            written = self.spark.read.parquet(f"{self.accepted}/{BATCH}={batch_id}")
+            written = self.accepted_in(batch_id)
             alerts = anomaly_ops.threshold_anomalies(written.select(*contract.READING_FIELDS, "source_file", "line_number"))
             located = alerts.join(written.select(*KEY, "source_file", "line_number"), KEY)
             _write_batch(located, self.alerts, batch_id)
 
 
+    def accepted_in(self, batch_id: int) -> DataFrame:
+        """The readings that the batch just handled has added, if any."""
+        return self.spark.read.schema(self.accepted_schema).parquet(f"{self.accepted}/{BATCH}={batch_id}")
+
+
 class QuarantineStream(LandingJob):
     """Rejected lines only; a line's verdict depends on that line alone."""
 
@@ -149,7 +186,7 @@ class QuarantineStream(LandingJob):
         self.quarantine = f"{self.out_dir}/quarantine"
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        _write_batch(ingest.quarantine(ingest.validated_lines(batch, self.as_of)), self.quarantine, batch_id)
+        _write_batch(ingest.quarantine(ingest.validated_lines(batch, self.present(batch_id))), self.quarantine, batch_id)
 
 
 class StatefulAcceptedStream(IngestStream):
@@ -166,7 +203,7 @@ class StatefulAcceptedStream(IngestStream):
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         super().handle(batch, batch_id)
-        fresh = self.spark.read.parquet(f"{self.accepted}/{BATCH}={batch_id}")
+        fresh = self.accepted_in(batch_id)
         previous = latest_version(self.spark, self.state, before=batch_id)
         _write_batch(self.fold(previous, fresh), self.state, batch_id)
 
@@ -228,10 +265,8 @@ class IngestMetricsStream(IngestStream):
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         super().handle(batch, batch_id)
         text = landing_source.strip_text(F.col("raw"))
-        accepted, rejected = (
-            self.spark.read.parquet(f"{table}/{BATCH}={batch_id}").agg(F.count(F.lit(1))).scalar()
-            for table in (self.accepted, self.quarantine)
-        )
+        rejected = self.spark.read.parquet(f"{self.quarantine}/{BATCH}={batch_id}")
+        accepted, rejected = (df.agg(F.count(F.lit(1))).scalar() for df in (self.accepted_in(batch_id), rejected))
         counts = batch.agg(
             F.min("source_file").alias("first_file"),
             F.max("source_file").alias("last_file"),
@@ -257,7 +292,7 @@ class WindowHealthStream(IngestStream):
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         super().handle(batch, batch_id)
-        fresh = self.spark.read.parquet(f"{self.accepted}/{BATCH}={batch_id}")
+        fresh = self.accepted_in(batch_id)
         micros = F.unix_micros("timestamp")
         start = micros - F.pmod(micros, F.lit(self.window_micros))
         on_time = F.col("received_at").isNotNull() & (
@@ -312,7 +347,7 @@ class BoundedDedupStream(LandingJob):
         from pyspark.sql import Window
 
         h = self.h
-        checked = ingest.validated_lines(batch, self.as_of)
+        checked = ingest.validated_lines(batch, self.present(batch_id))
         lines = checked.where(F.col("valid") & F.col("received_at").isNotNull()).select(
             *KEY, "source_file", "line_number", "received_at", F.unix_micros("received_at").alias("_r")
         )
