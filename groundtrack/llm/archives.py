@@ -31,7 +31,7 @@ READ_BYTES = 1 << 20
 HEADERS_END = b"\r\n\r\n"
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
-ARC_SCHEMA = "url string, ip string, date string, mime string, http_headers binary, payload binary"
+ARC_SCHEMA = "url string, ip string, date string, mime string, place string, http_headers binary, payload binary"
 WARC_SCHEMA = (
     "record_id string, type string, url string, date string, payload_digest string, refers_to string,"
     " http_headers binary, payload binary"
@@ -126,10 +126,10 @@ def _read(spark: SparkSession, path: str, parse, schema: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for content in batch["content"]:
+            for path, content in zip(batch["path"].to_pylist(), batch["content"]):
                 records, size = [], 0
-                for record in parse(content.as_py()):
-                    records.append(record)
+                for number, record in enumerate(parse(content.as_py())):
+                    records.append({**record, "place": f"{path} {number}"})
                     size += len(record["payload"])
                     if size > READ_BYTES:
                         yield rows(records)
@@ -137,12 +137,15 @@ def _read(spark: SparkSession, path: str, parse, schema: str) -> DataFrame:
                 if records:
                     yield rows(records)
 
-    files = spark.read.format("binaryFile").load(path).select("content")
+    files = spark.read.format("binaryFile").load(path).select("path", "content")
     return files.mapInArrow(run, schema)
 
 
 def read_arc(spark: SparkSession, path: str) -> DataFrame:
-    """Records of the ARC files in a folder: ``url``, ``ip``, ``date`` (14 digits), ``mime``, ``http_headers``, ``payload``."""
+    """Records of the ARC files in a folder: ``url``, ``ip``, ``date`` (14 digits), ``mime``, ``http_headers``, ``payload``.
+
+    ``place`` is the file and the record's number in it, which tells repeated records apart.
+    """
     return _read(spark, path, parse_arc, ARC_SCHEMA)
 
 
@@ -178,7 +181,7 @@ def convert(arc: DataFrame, order: Column, min_revisit_bytes: int = MIN_REVISIT_
     records = arc.withColumns(
         {
             "payload_digest": digest,
-            "record_id": _identifier(F.col("url"), F.col("date"), headers, digest),
+            "record_id": _identifier(F.col("place"), F.col("url"), F.col("date"), headers, digest),
             "_order": order,
             "warc_date": F.coalesce(
                 F.date_format(F.try_to_timestamp("date", F.lit("yyyyMMddHHmmss")), "yyyy-MM-dd'T'HH:mm:ss'Z'"),
