@@ -157,7 +157,9 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
 def write_archive(records: DataFrame, path: str, separator: str) -> None:
     """Write a binary column ``record`` to gzip files, one per partition, each record followed by ``separator``."""
     text = records.select(F.col("record").cast("string"))
-    text.write.option("lineSep", separator).option("compression", "gzip").text(path)
+    # A middle level: the default takes far longer for files that are little smaller.
+    gzip = text.write.option("compression", "gzip").option("zlib.compress.level", "FOUR")
+    gzip.option("lineSep", separator).text(path)
 
 
 def _identifier(*parts: Column) -> Column:
