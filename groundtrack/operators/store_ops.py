@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -10,7 +11,6 @@ from pyspark.sql import functions as F
 from groundtrack import contract
 from groundtrack.functions.timecols import instant_literal, utc_date
 from groundtrack.sources.day_store import DayStore
-from groundtrack.sources.store import remove_own_folder, staging_path
 
 KEY = ["satellite_id", "timestamp"]
 STORED_COLUMNS = [*contract.READING_FIELDS, "loaded_at"]
@@ -28,29 +28,23 @@ def compact_days(store: DayStore) -> None:
         store.replace_days(compact(store.read(repeated)), repeated, distinct=True)
 
 
-def merge_new_readings(store: DayStore, accepted: DataFrame, load_time: datetime) -> dict[date, int]:
+def merge_new_readings(
+    store: DayStore, accepted: DataFrame, load_time: datetime, days: Iterable[date] | None = None
+) -> dict[date, int]:
     """Insert readings whose key the store lacks; returns how many each day gained.
 
-    Only the days of ``accepted`` are looked up, and only days that gain
-    readings or hold exact repeats are rewritten. Stored keys keep their stored
-    row. As the result depends on the two inputs alone, a merge that runs again
-    or is restarted after a stop gives the same table.
+    Only the days of ``accepted`` are looked up; ``days`` names them if they are
+    known. New readings are added beside those a day holds, and only days with
+    exact repeats or very many folders are rewritten. Stored keys keep their
+    stored row. As the result depends on the two inputs alone, a merge that runs
+    again or is restarted after a stop gives the same table.
     """
-    day = utc_date("timestamp")
-    days = {r[0] for r in accepted.select(day).distinct().collect()}
+    if days is None:
+        days = {r[0] for r in accepted.select(utc_date("timestamp")).distinct().collect()}
     known = store.read(days).select(*KEY)
     new = accepted.select(*contract.READING_FIELDS).join(known, KEY, "left_anti").withColumn("loaded_at", instant_literal(load_time))
-    path = staging_path(store.spark, "merge")
-    new.write.parquet(path)
-    try:
-        new = store.spark.read.schema(new.schema).parquet(path)
-        gained = dict(new.groupBy(day.alias("day")).count().collect())
-        changed = gained.keys() | store.repeated_days()
-        if changed:
-            store.replace_days(compact(store.read(changed)).unionByName(new), changed, distinct=True)
-    finally:
-        remove_own_folder(store.spark, path)
-    return gained
+    renewed = store.repeated_days() | store.scattered_days()
+    return store.add(new, renewed, compact(store.read(renewed)) if renewed else None)
 
 
 def replace_period(store: DayStore, accepted: DataFrame, first_day: date, last_day: date, load_time: datetime) -> None:

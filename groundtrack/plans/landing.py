@@ -176,8 +176,10 @@ def daily_loads(spark: SparkSession, data_dir: str, store_root: str | None = Non
     with staged(passed, by="load_date") as lines:
         loads = lines.groupBy("load_date", utc_date("timestamp").alias("day")).count().orderBy("load_date", "day").collect()
         for loaded, rows in groupby(loads, key=lambda r: r.load_date):
+            rows = list(rows)
             readings = ingest.first_valid_per_key(lines.where(F.col("load_date") == F.lit(loaded)))
-            added = store_ops.merge_new_readings(store, readings, datetime.combine(loaded, time(), timezone.utc))
+            load_time = datetime.combine(loaded, time(), timezone.utc)
+            added = store_ops.merge_new_readings(store, readings, load_time, days=[row.day for row in rows])
             held = store.days()
             for row in rows:
                 new = added.get(row.day, 0)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from groundtrack import contract
 from groundtrack.operators import anomalies
 from groundtrack.plans import landing, stored
+from groundtrack.sources import day_store
 from groundtrack.sources.day_store import DayStore
 from groundtrack.sources.store import NothingIngestedError, VersionedTable
 
@@ -125,6 +126,33 @@ def test_a_change_shows_at_once_or_not_at_all(spark, small_dir, tmp_path, monkey
         store.replace_days(store.read(), [date(2025, 1, 1)])
 
 
+def test_merge_adds_to_a_day_without_rewriting_it(spark, small_dir, tmp_path):
+    root = str(tmp_path / "store")
+    accepted = landing.accepted_readings(spark, small_dir)
+    landing.merge_into_store(spark, small_dir, root, readings=accepted)
+    store = DayStore(spark, root)
+    day, entry = max(store.days().items())
+    files = set(store.read([day]).inputFiles())
+    late = accepted.limit(1).withColumn("timestamp", F.lit(f"{day} 12:34:56.789").cast("timestamp"))
+    landing.merge_into_store(spark, small_dir, root, readings=late)
+    assert store.days()[day]["rows"] == entry["rows"] + 1 == store.read([day]).count()
+    assert files < set(store.read([day]).inputFiles())
+
+
+def test_a_day_of_many_folders_is_written_anew(spark, small_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(day_store, "MOST_FOLDERS", 3)
+    root = str(tmp_path / "store")
+    reading = landing.accepted_readings(spark, small_dir).limit(1).cache()
+    folders = []
+    for second in range(5):
+        late = reading.withColumn("timestamp", F.lit(f"1999-01-01 00:00:0{second}").cast("timestamp"))
+        landing.merge_into_store(spark, small_dir, root, readings=late)
+        entry = DayStore(spark, root).days()[date(1999, 1, 1)]
+        folders.append(1 + len(entry.get("earlier", [])))
+    assert folders == [1, 2, 3, 2, 3] and entry["rows"] == 5
+    assert DayStore(spark, root).read([date(1999, 1, 1)]).select(*KEY).distinct().count() == 5
+
+
 def test_an_empty_period_leaves_no_rows(spark, small_dir, tmp_path):
     root = str(tmp_path / "store")
     left = landing.replace_period(spark, small_dir, date(2025, 1, 1), date(2025, 1, 3), root, readings=landing.accepted_readings(spark, small_dir).limit(0))
