@@ -104,7 +104,8 @@ def _timestamp(value: Column, kind: Column) -> tuple[Column, Column]:
 
 
 def _clean_text(text: Column) -> Column:
-    return F.when(text.rlike("NaN|Infinity"), F.regexp_replace(text, _NON_FINITE_TOKEN, _NON_FINITE_REPLACEMENT)).otherwise(text)
+    suspect = F.contains(text, F.lit("NaN")) | F.contains(text, F.lit("Infinity"))
+    return F.when(suspect, F.regexp_replace(text, _NON_FINITE_TOKEN, _NON_FINITE_REPLACEMENT)).otherwise(text)
 
 
 def with_document(df: DataFrame, text: str = "text", name: str = "document") -> DataFrame:
